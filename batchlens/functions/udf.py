@@ -18,14 +18,20 @@ from pyspark.sql.functions import pandas_udf
 from batchlens.functions.scalar import READABLE_TIME, epoch_millis_expr
 
 
-@pandas_udf("string")
-def upper_text(values: pd.Series) -> pd.Series:
-    """Upper-case each value with full Unicode case mapping; NULL stays NULL."""
-    return values.str.upper()
+def upper_text_udf():
+    """A pandas UDF upper-casing each value with full Unicode case mapping; NULL stays NULL.
+
+    Built inside a function so it is shipped to executors by value and needs
+    no import of this package there.
+    """
+    @pandas_udf("string")
+    def upper_text(values: pd.Series) -> pd.Series:
+        return values.str.upper()
+    return upper_text
 
 
 def register_to_upper(spark: SparkSession, name: str = "to_upper") -> str:
-    spark.udf.register(name, upper_text)
+    spark.udf.register(name, upper_text_udf())
     return name
 
 

@@ -34,7 +34,7 @@ def create_table(spark: SparkSession, table: str, schema: str | T.StructType,
         f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     sql = f"CREATE TABLE {table} ({ddl}) USING {fmt}"
     if options:
-        sql += " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
+        sql += " OPTIONS (" + ", ".join(f"{_sql_literal(k)} {_sql_literal(v)}" for k, v in options.items()) + ")"
     if partition_by:
         sql += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
     spark.sql(sql)
