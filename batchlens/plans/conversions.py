@@ -25,7 +25,6 @@ TAB_TABLE_OPTIONS = {
     "escape": "\\",
     "multiLine": "true",
     "nullValue": files.NULL_MARKER,
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -22,10 +22,12 @@ NULL_MARKER = "\\N"
 
 
 def _delimited_options(sep: str, multiline: bool) -> dict[str, str]:
+    # NULL is written as the marker and an empty string as a quoted "" (the
+    # writer's default); on read an unquoted empty field or the marker is NULL
+    # and a quoted empty field is ''.
     return {
         "sep": sep,
         "nullValue": NULL_MARKER,
-        "emptyValue": "",
         "quote": '"',
         "escape": "\\",
         "ignoreLeadingWhiteSpace": "false",
