@@ -14,17 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.scalar import epoch_millis_to_ts, staff_band
-from batchlens.operators.relational import first_copy, top_n, top_n_per_group
+from batchlens.operators.relational import first_copy, top_n, top_n_per_group, with_validity
 
 STOCK_REQUIRED = ("stock_id", "stock_date", "high", "low", "volume")
 
 
 def stock_validity(stocks: DataFrame, required=STOCK_REQUIRED) -> DataFrame:
     """Every row with ``valid`` = all required fields present."""
-    ok = F.lit(True)
-    for c in required:
-        ok = ok & F.col(c).isNotNull()
-    return stocks.withColumn("valid", ok)
+    return with_validity(stocks, required)
 
 
 def stock_total_volume(stocks: DataFrame) -> DataFrame:

@@ -27,6 +27,19 @@ def first_copy(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def count_rows(df: DataFrame) -> DataFrame:
+    """One row with the row count ``n``."""
+    return df.agg(F.count("*").alias("n"))
+
+
+def with_validity(df: DataFrame, required: Sequence[str], flag: str = "valid") -> DataFrame:
+    """Every row with ``flag`` = all ``required`` fields present (not NULL)."""
+    ok = F.lit(True)
+    for c in required:
+        ok = ok & F.col(c).isNotNull()
+    return df.withColumn(flag, ok)
+
+
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first n rows in the given total order (a bounded top-k, no global sort)."""
     return df.orderBy(*order).limit(n)

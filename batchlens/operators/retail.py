@@ -53,6 +53,19 @@ def profit_by(retail: DataFrame, key: str) -> DataFrame:
     return sales_and_cost(retail, key).select(key, (F.col("s") - F.col("c")).alias("profit"))
 
 
+def net_by_key(sales: DataFrame, costs: DataFrame, key: str, sales_col: str = "sales",
+               cost_col: str = "cost") -> DataFrame:
+    """Summed sales minus summed cost per key, from two separate feeds.
+
+    Each side is aggregated first (one row per key), then the two aggregates
+    are fully joined; a key missing on one side counts that side as 0.
+    """
+    s = sales.groupBy(key).agg(F.sum(sales_col).alias("_s"))
+    c = costs.groupBy(key).agg(F.sum(cost_col).alias("_c"))
+    joined = s.join(c, key, "full")
+    return joined.select(key, (F.coalesce("_s", F.lit(0.0)) - F.coalesce("_c", F.lit(0.0))).alias("net"))
+
+
 def margin_by(retail: DataFrame, key: str, half_even: bool = False) -> DataFrame:
     """(sales - cost) x 100 / sales per key to 2 places; NULL when sales are 0.
 

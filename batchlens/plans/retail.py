@@ -52,6 +52,27 @@ FROM retail_lines GROUP BY 1
 """
 
 
+def net_profit_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Net profit per product from separate sales and cost feeds.
+
+    The retail lines are read as two feeds (product sales, product costs),
+    each aggregated on its own and then fully joined, so a product seen in
+    only one feed still appears with the other side counted as 0.
+    """
+    lines = _lines(spark, root)
+    sales = lines.select(F.trim("prod_id").alias("prod_id"), F.col("total_sales").alias("sales"))
+    costs = lines.select(F.trim("prod_id").alias("prod_id"), F.col("total_cost").alias("cost"))
+    return ops.net_by_key(sales, costs, "prod_id")
+
+
+NET_PROFIT_BY_PRODUCT_SQL = """
+WITH s AS (SELECT trim(prod_id, ' ') AS prod_id, sum(total_sales) AS s FROM retail_lines GROUP BY 1),
+c AS (SELECT trim(prod_id, ' ') AS prod_id, sum(total_cost) AS c FROM retail_lines GROUP BY 1)
+SELECT coalesce(s.prod_id, c.prod_id) AS prod_id, coalesce(s.s, 0) - coalesce(c.c, 0) AS net
+FROM s FULL JOIN c ON s.prod_id = c.prod_id
+"""
+
+
 def margin_by_product(spark: SparkSession, root: str) -> DataFrame:
     return ops.margin_by(_lines(spark, root), "prod_id")
 

@@ -33,10 +33,14 @@ def create_table(spark: SparkSession, table: str, schema: str | T.StructType,
     ddl = schema if isinstance(schema, str) else ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     sql = f"CREATE TABLE {table} ({ddl}) USING {fmt}"
+    options = dict(options or {})
+    location = options.pop("path", None)
     if options:
         sql += " OPTIONS (" + ", ".join(f"{_sql_literal(k)} {_sql_literal(v)}" for k, v in options.items()) + ")"
     if partition_by:
         sql += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
+    if location:
+        sql += f" LOCATION {_sql_literal(location)}"
     spark.sql(sql)
     return table
 
@@ -169,3 +173,39 @@ def counts_from_index(spark: SparkSession, table: str, value_col: str) -> DataFr
     """Row count per value answered from the lookup table alone (no list is assembled)."""
     return spark.table(table).groupBy(value_col).agg(
         F.sum(F.size("row_keys")).cast("bigint").alias("headcount"))
+
+
+def list_tables(spark: SparkSession, db: str) -> list[str]:
+    """Names of the tables and views in a database (catalog metadata only)."""
+    return sorted(t.name for t in spark.catalog.listTables(db))
+
+
+def describe_table(spark: SparkSession, table: str) -> DataFrame:
+    """Column names and types plus storage details (location, provider, type)."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    rows = describe_table(spark, table).where(F.col("col_name") == "Location").select("data_type").first()
+    return rows[0] if rows else ""
+
+
+def table_kind(spark: SparkSession, table: str) -> str:
+    """'MANAGED', 'EXTERNAL' or 'VIEW'."""
+    row = describe_table(spark, table).where(F.col("col_name") == "Type").select("data_type").first()
+    return row[0] if row else ""
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Drop a table; a managed table's files go with it, an external table's stay."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def create_external_table(spark: SparkSession, table: str, schema: str, location: str,
+                          fmt: str = "csv", options: dict[str, str] | None = None) -> str:
+    """Metadata over existing files (for example another job's output), queried in place.
+
+    Several external tables may share one location; dropping one keeps the files.
+    """
+    create_table(spark, table, schema, fmt=fmt, options={**(options or {}), "path": location})
+    return table

@@ -271,3 +271,44 @@ def test_parameter_binding(spark):
     got = dict(table_jobs.profession_count_at_least(spark, f"{db}.custs", 25).collect())
     assert got == {"Pilot": 1, None: 1}
     assert dict(table_jobs.profession_count_at_least(spark, f"{db}.custs", 41).collect()) == {}
+
+
+def test_catalog_managed_and_external_tables(spark, scratch):
+    db = fresh_database(spark, "edge_catalog")
+    managed = f"`{db}`.`managed`"
+    spark.createDataFrame([(1, "a")], "id INT, v STRING").write.saveAsTable(managed)
+    files.write_delimited(spark.createDataFrame([(2, "b"), (3, None)], "id INT, v STRING"), f"{scratch}/ext")
+    external = tables.create_external_table(spark, f"`{db}`.`ext`", "id INT, v STRING", f"{scratch}/ext",
+                                            options={"nullValue": files.NULL_MARKER})
+    twin = tables.create_external_table(spark, f"`{db}`.`ext_twin`", "id INT, v STRING", f"{scratch}/ext",
+                                        options={"nullValue": files.NULL_MARKER})
+    assert tables.list_tables(spark, db) == ["ext", "ext_twin", "managed"]
+    assert tables.table_kind(spark, managed) == "MANAGED" and tables.table_kind(spark, external) == "EXTERNAL"
+    assert bag(spark.table(external).collect()) == [(2, "b"), (3, None)]
+    managed_files = tables.table_location(spark, managed).removeprefix("file:")
+    tables.drop_table(spark, external)
+    assert os.path.isdir(f"{scratch}/ext") and spark.table(twin).count() == 2
+    tables.drop_table(spark, managed)
+    assert not os.path.exists(managed_files)
+
+
+def test_net_by_key_keeps_one_sided_keys(spark):
+    sales = spark.createDataFrame([("p1", 10.0), ("p1", 5.0), ("p2", 7.0)], "prod STRING, sales DOUBLE")
+    costs = spark.createDataFrame([("p1", 4.0), ("p3", 2.0)], "prod STRING, cost DOUBLE")
+    assert dict(retail.net_by_key(sales, costs, "prod").collect()) == {"p1": 11.0, "p2": 7.0, "p3": -2.0}
+
+
+def test_extract_and_format_fields(spark):
+    from batchlens.functions.records import extract_fields, format_record, printf_record
+    from batchlens.operators.relational import count_rows, with_validity
+
+    raw = spark.createDataFrame([("2000-11-01;  00012  ;A;7;bad",), ("short;1",)], "line STRING")
+    typed = extract_fields(raw, {"cust_id": (1, "string"), "age": (2, "string"), "qty": (3, "int"),
+                                 "sales": (4, "double")}, sep=";")
+    assert bag(typed.collect()) == bag([("00012", "A", 7, None), ("1", None, None, None)])
+    checked = with_validity(typed, ["age", "qty"])
+    assert sorted(r["valid"] for r in checked.collect()) == [False, True]
+    assert count_rows(typed).first()["n"] == 2
+    out = typed.select(format_record(["cust_id", "qty", "sales"]).alias("r"),
+                       printf_record("%s|%d", "cust_id", F.coalesce("qty", F.lit(0))).alias("p"))
+    assert bag(out.collect()) == bag([("00012\t7\t\\N", "00012|7"), ("1\t\\N\t\\N", "1|0")])
