@@ -2,10 +2,11 @@
 
 The feed can deliver a batch twice; repeated ``txnno`` rows are identical
 copies and each transaction counts once. Every report that sums money first
-takes one copy per ``txnno`` (a shuffle on ``txnno``, which spreads evenly
-even when one account holds a large share of the rows) and aggregates per
-customer *before* joining to the master, so the join sees one row per key and
-a hot account never lands whole in one task.
+removes the copies with a distinct over the columns it needs (a hash
+aggregate whose shuffle is keyed by the transaction number among others, so
+it spreads evenly even when one account holds a large share of the rows) and
+aggregates per customer *before* joining to the master, so the join sees one
+row per key and a hot account never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -14,13 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.scalar import age_level, share_pct, text_month
-from batchlens.operators.relational import first_copy, join_master, split_rows, top_n, top_n_per_group
+from batchlens.operators.relational import (identical_copies_removed, join_master, split_rows, top_n,
+                                             top_n_per_group)
 
 
 def unique_txns(txns: DataFrame, *cols: str) -> DataFrame:
-    """One row per transaction number, with the requested columns."""
+    """One row per transaction number, with the requested columns.
+
+    Rows sharing a txnno are identical copies, so a distinct over the needed
+    columns removes them.
+    """
     wanted = ["txnno", *[c for c in cols if c != "txnno"]]
-    return first_copy(txns.select(*wanted), ["txnno"])
+    return identical_copies_removed(txns.select(*wanted))
 
 
 def spend_per_customer(txns: DataFrame) -> DataFrame:
@@ -85,18 +91,25 @@ def customer_txn_summary(txns: DataFrame, custs: DataFrame) -> DataFrame:
 
 
 def sales_share_by_payment(txns: DataFrame) -> DataFrame:
-    """Sales per payment mode and its share of all sales, both to 2 places."""
-    u = unique_txns(txns, "spendby", "amount")
-    total = u.agg(F.sum("amount")).scalar()
-    return (u.groupBy("spendby").agg(F.sum("amount").alias("s"))
-            .select("spendby", F.round("s", 2).alias("sales"), share_pct(F.col("s"), total).alias("pct")))
+    """Sales per payment mode and its share of all sales, both to 2 places.
+
+    The grand total is summed from the per-mode sums in a scalar subquery
+    over the same plan, so the feed is read and shuffled once (the subquery
+    reuses the exchange).
+    """
+    grouped = unique_txns(txns, "spendby", "amount").groupBy("spendby").agg(F.sum("amount").alias("s"))
+    total = grouped.agg(F.sum("s")).scalar()
+    return grouped.select("spendby", F.round("s", 2).alias("sales"), share_pct(F.col("s"), total).alias("pct"))
 
 
 def sales_share_by_age_band(txns: DataFrame, custs: DataFrame) -> DataFrame:
-    """Sales per customer age level; the share's base is all transactions."""
-    u = unique_txns(txns, "custno", "amount")
-    total = u.agg(F.sum("amount")).scalar()
-    per_cust = u.groupBy("custno").agg(F.sum("amount").alias("spend"))
+    """Sales per customer age level; the share's base is all transactions.
+
+    The base is summed from the per-customer sums (unknown buyers included)
+    that feed the join, so the feed is read and shuffled once.
+    """
+    per_cust = unique_txns(txns, "custno", "amount").groupBy("custno").agg(F.sum("amount").alias("spend"))
+    total = per_cust.agg(F.sum("spend")).scalar()
     joined = per_cust.join(custs.select("custno", "age"), "custno")
     return (joined.groupBy(age_level("age").alias("level")).agg(F.sum("spend").alias("s"))
             .select("level", F.round("s", 2).alias("sales"), share_pct(F.col("s"), total).alias("pct")))

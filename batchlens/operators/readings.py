@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.scalar import epoch_millis_to_ts, staff_band
-from batchlens.operators.relational import first_copy, top_n, top_n_per_group, with_validity
+from batchlens.operators.relational import (first_copy, identical_copies_removed, top_n, top_n_per_group,
+                                             with_validity)
 
 STOCK_REQUIRED = ("stock_id", "stock_date", "high", "low", "volume")
 
@@ -26,7 +27,7 @@ def stock_validity(stocks: DataFrame, required=STOCK_REQUIRED) -> DataFrame:
 
 def stock_total_volume(stocks: DataFrame) -> DataFrame:
     """Total volume per symbol (one copy per symbol and day), largest first."""
-    days = first_copy(stocks.select("stock_id", "stock_date", "volume"), ["stock_id", "stock_date"])
+    days = identical_copies_removed(stocks.select("stock_id", "stock_date", "volume"))
     return (days.groupBy("stock_id").agg(F.sum("volume").alias("volume"))
             .orderBy(F.desc("volume")))
 

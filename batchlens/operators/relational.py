@@ -23,10 +23,20 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def first_copy(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for feeds whose repeated keys are identical copies."""
+    """One row per key (the first seen) when rows sharing a key may differ."""
     return df.dropDuplicates(list(keys))
 
 
+def identical_copies_removed(df: DataFrame) -> DataFrame:
+    """One row per distinct row, for feeds whose repeated keys are identical copies.
+
+    Equivalent to keeping one row per key there, but planned as a hash
+    aggregate on the selected columns; keeping the first value of a string
+    column per key would need a sort of every row instead.
+    """
+    return df.distinct()
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     """One row with the row count ``n``."""
     return df.agg(F.count("*").alias("n"))

@@ -88,13 +88,21 @@ def sentiment_percent(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def tweet_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per post id (one copy each): positive, negative and net percentage."""
+    """Per post id (one copy each): positive, negative and net percentage.
+
+    Each delivered row is scored under a row tag: its tokens are collapsed
+    map-side into one (row, id, positive, negative) row, so post text never
+    crosses the network. Re-delivered copies are identical and score alike,
+    so a distinct over (id, positive, negative) keeps one per id.
+    """
     lex, _ = _lexicon(lexicon)
-    unique = posts.select("id", "text").dropDuplicates(["id"])
-    tokens = unique.select("id", F.explode_outer(white_space_words("text")).alias("word"))
+    tagged = posts.select("id", "text", F.monotonically_increasing_id().alias("row"))
+    tokens = tagged.select("row", "id", F.explode_outer(white_space_words("text")).alias("word"))
     scored = tokens.join(lex, "word", "left")
-    sums = scored.groupBy("id").agg(*_score_sums(F.col("score")))
-    return sums.select("id", "positive", "negative", _net_pct(F.col("positive"), F.col("negative")).alias("pct"))
+    per_row = scored.groupBy("row", "id").agg(*_score_sums(F.col("score")))
+    per_post = per_row.select("id", "positive", "negative").distinct()
+    return per_post.select("id", "positive", "negative",
+                           _net_pct(F.col("positive"), F.col("negative")).alias("pct"))
 
 
 def hash_shards(counts: DataFrame, n: int = 2, key: str = "word") -> DataFrame:

@@ -92,7 +92,8 @@ def overwrite_category_partition(spark: SparkSession, root: str, category: str =
     db = fresh_database(spark, "txn_partition_overwrite")
     txns = read_table(spark, root, "txnrecords")
     table = partitioned_txn_table(spark, txns, db, "txn_by_category", TXN_BY_CATEGORY, ["category"])
-    fresh = txns.where(F.col("category") == category).dropDuplicates(["txnno"])
+    # Rows sharing a txnno are identical copies: a distinct keeps one of each.
+    fresh = txns.where(F.col("category") == category).distinct()
     tables.overwrite_static_partition(spark, fresh, table, {"category": category})
     return spark.table(table)
 
