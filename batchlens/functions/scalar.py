@@ -50,9 +50,19 @@ def trimmed_or_null(text: Column | str) -> Column:
     return F.nullif(F.trim(_col(text)), F.lit(""))
 
 
-def parse_local_timestamp(text: Column | str, fmt: str = READABLE_TIME) -> Column:
-    """Parse text as a time-zone-free timestamp; NULL when it does not parse."""
-    return F.try_to_timestamp(_col(text), F.lit(fmt)).cast("timestamp_ntz")
+# Text shaped exactly like 'yyyy-MM-dd HH:mm:ss'.
+_READABLE_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+
+def parse_local_timestamp(text: Column | str) -> Column:
+    """Parse 'yyyy-MM-dd HH:mm:ss' text as a time-zone-free timestamp.
+
+    NULL when the text has another shape or names no real date or time. The
+    value never passes through the session time zone, so a wall-clock time
+    that a daylight-saving change skips locally is kept as written.
+    """
+    t = _col(text)
+    return F.when(t.rlike(_READABLE_SHAPE), t.try_cast("timestamp_ntz"))
 
 
 def epoch_millis_expr(text_sql: str) -> str:
@@ -67,7 +77,7 @@ def epoch_millis_to_ts(text: str) -> Column:
 
 def us_date(text: Column | str) -> Column:
     """Parse a month-first ``MM-dd-yyyy`` text date; NULL when it does not parse."""
-    return F.try_to_timestamp(_col(text), F.lit("MM-dd-yyyy")).cast("date")
+    return F.call_function("try_to_date", _col(text), F.lit("MM-dd-yyyy"))
 
 
 def share_pct(part: Column, total: Column) -> Column:

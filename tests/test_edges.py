@@ -312,3 +312,19 @@ def test_extract_and_format_fields(spark):
     out = typed.select(format_record(["cust_id", "qty", "sales"]).alias("r"),
                        printf_record("%s|%d", "cust_id", F.coalesce("qty", F.lit(0))).alias("p"))
     assert bag(out.collect()) == bag([("00012\t7\t\\N", "00012|7"), ("1\t\\N\t\\N", "1|0")])
+
+
+def test_time_parsing_ignores_the_session_time_zone(spark):
+    from batchlens.functions.scalar import parse_local_timestamp, us_date
+    import datetime as dt
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = spark.createDataFrame([("2000-10-08 00:30:00", "10-08-2000"), ("2001-02-30 10:00:00", "13-01-2000"),
+                                    ("2000-11-01T00:20:22", "bad")], "t STRING, d STRING")
+        got = df.select(parse_local_timestamp("t").alias("ts"), us_date("d").alias("day")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r["ts"], r["day"]) for r in got] == [
+        (dt.datetime(2000, 10, 8, 0, 30), dt.date(2000, 10, 8)), (None, None), (None, None)]
