@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def file_stream(spark: SparkSession, src: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving under ``src`` as a stream, oldest first."""
+def file_stream(spark: SparkSession, src: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
+    """Parquet files arriving under ``src`` as a stream, oldest first.
+
+    ``files_per_batch`` bounds how much one micro-batch reads, so a backlog is
+    worked off in batches of a known size rather than all at once.
+    """
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")
