@@ -33,7 +33,7 @@ def top_customers_report(spark: SparkSession, root: str, out: str, n: int = 10)
     """Write the top-n customer report as comma-separated files to ``out`` (replaced)."""
     txns, custs = _tc(spark, root)
     write_delimited(ops.top_customers(txns, custs, n), out)
-    return read_delimited(spark, out, TOP_CUSTOMERS_SCHEMA)
+    return read_delimited(spark, out, TOP_CUSTOMERS_SCHEMA).orderBy(F.desc("amt"), "custno")
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +53,7 @@ LIMIT 10
 def top_professions(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "top_professions")
     write_delimited(ops.top_professions(read_table(spark, root, "custs")), out)
-    return read_delimited(spark, out, PROFESSION_COUNT_SCHEMA)
+    return read_delimited(spark, out, PROFESSION_COUNT_SCHEMA).orderBy(F.desc("headcount"), "profession")
 
 
 TOP_PROFESSIONS_SQL = """
