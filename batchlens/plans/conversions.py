@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,30 +95,60 @@ def read_export_tree(spark: SparkSession, src: str, schema: str) -> DataFrame:
     return files.read_delimited(spark, src, schema, header=True, recursive=True)
 
 
-def copy_text_files(spark: SparkSession, src: str, dst: str) -> str:
-    """Copy every text file under ``src`` to ``dst``, line for line.
+def tagged_lines(spark: SparkSession, src: str, group: F.Column, order: Sequence[F.Column]) -> DataFrame:
+    """Lines of the text files under ``src`` with what fixes their order.
+
+    ``group`` names the text a line belongs to, ``order`` the pieces of it in
+    order (for example the split's byte offset); ``pos`` increases by one per
+    line inside a split. Files are read line by line in parallel splits, so
+    no file is ever held whole by one task.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(src)
+    return raw.select(group.alias("path"), *[c.alias(f"_o{i}") for i, c in enumerate(order)],
+                      F.monotonically_increasing_id().alias("pos"), F.col("value").alias("line"))
 
-    Each file is read whole, so its line order is kept exactly, and written to
-    a folder named after its relative path. Text files are bounded by the
-    file system's own file size; the copy never concatenates files.
+
+def number_lines(tagged: DataFrame) -> DataFrame:
+    """(path, line_no, line) from :func:`tagged_lines` output.
+
+    Lines are counted per split; a running sum over the splits of each file
+    (a small table: one row per split) gives each split's first line number,
+    which is joined back to the lines.
     """
+    order = [c for c in tagged.columns if c.startswith("_o")]
+    keys = ["path", *order]
+    splits = tagged.groupBy(*keys).agg(F.count("*").alias("n"), F.min("pos").alias("first"))
+    before = Window.partitionBy("path").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    joined = tagged.join(starts, keys)
+    return joined.select("path", (F.col("start") + F.col("pos") - F.col("first") + 1).alias("line_no"), "line")
+
+
+def source_lines(spark: SparkSession, src: str) -> DataFrame:
+    """(path relative to ``src``, line_no, line) for every text file under ``src``."""
     base = src.rstrip("/")
-    whole = (spark.read.option("recursiveFileLookup", "true").text(src, wholetext=True)
-             .select(F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{base}') + {len(base)})")
-                     .alias("path"), _without_final_break(F.col("value")).alias("value")))
-    # The writer ends every record with a line break, restoring the one removed above.
-    whole.write.mode("overwrite").partitionBy("path").text(dst)
-    return dst
+    rel = F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{base}') + {len(base)})")
+    return number_lines(tagged_lines(spark, src, rel, [F.col("_metadata.file_block_start")]))
+
 
+def copy_text_files(spark: SparkSession, src: str, dst: str) -> str:
+    """Copy every text file under ``src`` to a new folder ``dst``, line for line, order kept.
 
-def _without_final_break(text):
-    return F.when(text.endswith("\n"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
+    Each file becomes the folder ``path=<relative name>`` holding its lines in
+    numbered parts; concatenating the parts in name order gives the file.
+    Lines are range-partitioned on (file, line number), so a very large file
+    is written by several tasks, each a contiguous run of its lines.
+    """
+    lines = source_lines(spark, src)
+    ordered = lines.repartitionByRange("path", "line_no").sortWithinPartitions("path", "line_no")
+    ordered.select("path", F.col("line").alias("value")).write.mode("errorifexists").partitionBy("path").text(dst)
+    return dst
 
 
 def read_copied_lines(spark: SparkSession, dst: str) -> DataFrame:
     """(path, line_no, line) of a folder written by :func:`copy_text_files`."""
-    whole = spark.read.schema("value STRING, path STRING").option("basePath", dst).text(dst, wholetext=True)
-    # A file ends with a line break; splitting would leave one empty piece after it.
-    body = _without_final_break(F.col("value"))
-    lines = whole.select("path", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return lines.select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    raw_order = [F.col("_metadata.file_name"), F.col("_metadata.file_block_start")]
+    tagged = (spark.read.schema("value STRING, path STRING").option("basePath", dst).text(dst)
+              .select(F.col("path"), *[c.alias(f"_o{i}") for i, c in enumerate(raw_order)],
+                      F.monotonically_increasing_id().alias("pos"), F.col("value").alias("line")))
+    return number_lines(tagged)

@@ -29,15 +29,20 @@ def _tc(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "txnrecords"), read_table(spark, root, "custs")
 
 
-def top_customers_report(spark: SparkSession, root: str, out: str, n: int = 10) -> DataFrame:
-    """Write the top-n customer report as comma-separated files to ``out`` (replaced)."""
+def top_customers_report(spark: SparkSession, root: str, out: str, n: int = 10,
+                         mode: str = "errorifexists") -> DataFrame:
+    """Write the top-n customer report as comma-separated files to ``out``.
+
+    An existing ``out`` is refused unless ``mode='overwrite'`` asks to replace it.
+    """
     txns, custs = _tc(spark, root)
-    write_delimited(ops.top_customers(txns, custs, n), out)
+    write_delimited(ops.top_customers(txns, custs, n), out, mode=mode)
     return read_delimited(spark, out, TOP_CUSTOMERS_SCHEMA).orderBy(F.desc("amt"), "custno")
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
-    return top_customers_report(spark, root, fresh_dir(spark, "top_customers"))
+    """The top-10 report, replacing the folder this run set aside for it."""
+    return top_customers_report(spark, root, fresh_dir(spark, "top_customers"), mode="overwrite")
 
 
 TOP_CUSTOMERS_SQL = """
@@ -233,7 +238,7 @@ def split_customers(spark: SparkSession, root: str) -> DataFrame:
     """Route customers to branches and write one output folder per branch."""
     out = fresh_dir(spark, "split_customers")
     routed = ops.split_customers(read_table(spark, root, "custs"))
-    routed.write.mode("overwrite").partitionBy("branch").parquet(out)
+    routed.write.mode("errorifexists").partitionBy("branch").parquet(out)
     return spark.read.schema("custno BIGINT, branch STRING").parquet(out).select("branch", "custno")
 
 

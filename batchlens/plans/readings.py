@@ -22,7 +22,7 @@ def split_stock_rows(spark: SparkSession, stocks: DataFrame, out: str) -> tuple[
     """
     labelled = ops.stock_validity(stocks).select(
         *stocks.columns, F.when(F.col("valid"), "valid").otherwise("quarantine").alias("status"))
-    labelled.write.mode("overwrite").partitionBy("status").parquet(out)
+    labelled.write.mode("errorifexists").partitionBy("status").parquet(out)
     back = spark.read.schema(f"{STOCK_SCHEMA}, status STRING").parquet(out)
     return (back.where(F.col("status") == "valid").drop("status"),
             back.where(F.col("status") == "quarantine").drop("status"))
@@ -125,7 +125,7 @@ SELECT band, gender, id, name, age, salary FROM r WHERE rn = 1
 def staff_shards_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Write one output folder per age band and return the shards read back."""
     out = fresh_dir(spark, "staff_shards")
-    ops.staff_shards(read_table(spark, root, "staff")).write.mode("overwrite") \
+    ops.staff_shards(read_table(spark, root, "staff")).write.mode("errorifexists") \
         .partitionBy("shard").parquet(out)
     back = spark.read.schema("id STRING, name STRING, age INT, gender STRING, salary INT, shard STRING") \
         .parquet(out)

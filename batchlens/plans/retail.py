@@ -223,7 +223,7 @@ def retail_shards_by_age_code(spark: SparkSession, root: str) -> DataFrame:
     """Write one output folder per age-code shard and return the shards read back."""
     out = fresh_dir(spark, "retail_shards")
     labelled = ops.age_code_shards(_lines(spark, root))
-    labelled.hint("rebalance", "shard").write.mode("overwrite").partitionBy("shard").parquet(out)
+    labelled.hint("rebalance", "shard").write.mode("errorifexists").partitionBy("shard").parquet(out)
     back = spark.read.schema(f"{RETAIL_SCHEMA}, shard STRING").parquet(out)
     return back.select("shard", *[c for c in back.columns if c != "shard"])
 

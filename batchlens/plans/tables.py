@@ -29,12 +29,13 @@ TXN_BY_MONTH = ("txnno BIGINT, txndate STRING, custno BIGINT, amount DOUBLE, cat
 
 
 def txn_delimited_export(spark: SparkSession, root: str) -> DataFrame:
-    """Replace a folder with the transactions as comma-separated text and read it back.
+    """Replace a folder (set aside by this run) with the transactions as
+    comma-separated text and read it back.
 
     Spaces around values are kept and NULL is written as ``\\N``.
     """
     out = fresh_dir(spark, "txn_export")
-    write_delimited(read_table(spark, root, "txnrecords"), out)
+    write_delimited(read_table(spark, root, "txnrecords"), out, mode="overwrite")
     return read_delimited(spark, out, TXN_SCHEMA)
 
 

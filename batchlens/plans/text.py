@@ -112,7 +112,7 @@ FROM s
 
 def _write_shards(spark: SparkSession, sharded: DataFrame, label: str) -> DataFrame:
     out = fresh_dir(spark, label)
-    sharded.write.mode("overwrite").partitionBy("shard").parquet(out)
+    sharded.write.mode("errorifexists").partitionBy("shard").parquet(out)
     return spark.read.schema("word STRING, n BIGINT, shard INT").parquet(out)
 
 

@@ -1,7 +1,8 @@
 """File readers and writers: delimited text, text lines, Avro, ORC, JSON and SequenceFile.
 
-Readers always take a declared schema. Writers replace their target folder
-(``mode('overwrite')``) unless told to append. Delimited output keeps
+Readers always take a declared schema. Writers refuse a target folder that
+already exists unless the caller passes ``mode='overwrite'`` (replace it) or
+``mode='append'``; nothing is removed by default. Delimited output keeps
 leading and trailing spaces and writes NULL as a marker, so a value of spaces,
 an empty value and NULL stay distinguishable when read back.
 """
@@ -38,7 +39,7 @@ def _delimited_options(sep: str, multiline: bool) -> dict[str, str]:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False,
-                    mode: str = "overwrite", compression: str | None = None) -> str:
+                    mode: str = "errorifexists", compression: str | None = None) -> str:
     """Write rows as delimited text; free text containing the separator or line
     breaks is quoted, so it survives a round trip."""
     writer = df.write.mode(mode).options(**_delimited_options(sep, False)).option("header", header)
@@ -67,7 +68,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def write_text_lines(df: DataFrame, path: str, col: str = "line", mode: str = "overwrite") -> str:
+def write_text_lines(df: DataFrame, path: str, col: str = "line", mode: str = "errorifexists") -> str:
     df.select(F.col(col).alias("value")).write.mode(mode).text(path)
     return path
 
@@ -100,7 +101,7 @@ def avro_record_schema(schema: T.StructType, name: str, required: tuple[str, ...
     return json.dumps({"type": "record", "name": name, "fields": fields})
 
 
-def write_avro(df: DataFrame, path: str, avro_schema: str | None = None, mode: str = "overwrite") -> str:
+def write_avro(df: DataFrame, path: str, avro_schema: str | None = None, mode: str = "errorifexists") -> str:
     writer = df.write.mode(mode).format(AVRO)
     if avro_schema:
         writer = writer.option("avroSchema", avro_schema)
@@ -115,7 +116,7 @@ def read_avro(spark: SparkSession, path: str, avro_schema: str | None = None) ->
     return reader.load(path)
 
 
-def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     df.write.mode(mode).orc(path)
     return path
 
@@ -127,7 +128,7 @@ def read_orc(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return reader.orc(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """One JSON object per record; NULL fields are written explicitly."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
     return path

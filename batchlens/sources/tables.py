@@ -114,7 +114,7 @@ def _sql_literal(v: object) -> str:
 
 
 def save_partitioned(df: DataFrame, table: str, partition_by: Sequence[str],
-                     buckets: tuple[int, str] | None = None, mode: str = "overwrite") -> str:
+                     buckets: tuple[int, str] | None = None, mode: str = "errorifexists") -> str:
     """Save a managed table partitioned by ``partition_by`` (partition columns last).
 
     Rows are clustered by the partition columns first so each task writes few

@@ -119,3 +119,31 @@ def test_copy_keeps_lines(spark, scratch):
     expected = [("/shelf/a.txt", i + 1, line) for i, line in enumerate(LINES)] + \
         [("/b.txt", 1, "  two  spaces"), ("/b.txt", 2, ""), ("/b.txt", 3, "   "), ("/b.txt", 4, "café ß")]
     assert back == bag(expected)
+
+
+def test_copy_of_a_file_read_in_many_splits(spark, scratch):
+    src = f"{scratch}/in"
+    os.makedirs(src, exist_ok=True)
+    lines = [("x" * (i % 37)) + f" line {i}" + ("  " if i % 5 == 0 else "") for i in range(4000)]
+    lines[10] = ""
+    with open(f"{src}/big.txt", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    # Small splits and no partition coalescing make this small file behave
+    # like a large one: many read splits and several writers.
+    settings = {"spark.sql.files.maxPartitionBytes": "8192", "spark.sql.files.openCostInBytes": "0",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        tagged = conversions.source_lines(spark, src)
+        assert spark.read.text(src).rdd.getNumPartitions() > 10
+        dst = conversions.copy_text_files(spark, src, f"{scratch}/out")
+        back = conversions.read_copied_lines(spark, dst)
+        assert bag(back.collect()) == bag([("/big.txt", i + 1, line) for i, line in enumerate(lines)])
+        assert bag(tagged.collect()) == bag(back.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    parts = [p for p in os.listdir(f"{scratch}/out/path=%2Fbig.txt") if p.startswith("part-")]
+    assert len(parts) > 1
