@@ -25,6 +25,15 @@ def stock_validity(stocks: DataFrame, required=STOCK_REQUIRED) -> DataFrame:
     return with_validity(stocks, required)
 
 
+def stock_volume_rows(stocks: DataFrame) -> DataFrame:
+    """(stock_id, stock_date, volume) of every row that has a symbol and a volume.
+
+    A map-only projection: no shuffle, one output row per input row, copies kept.
+    """
+    return stocks.where(F.col("stock_id").isNotNull() & F.col("volume").isNotNull()) \
+        .select("stock_id", "stock_date", "volume")
+
+
 def stock_total_volume(stocks: DataFrame) -> DataFrame:
     """Total volume per symbol (one copy per symbol and day), largest first."""
     days = identical_copies_removed(stocks.select("stock_id", "stock_date", "volume"))

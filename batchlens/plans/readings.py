@@ -41,6 +41,15 @@ WHERE stock_id IS NOT NULL AND stock_date IS NOT NULL AND high IS NOT NULL
 """
 
 
+def stock_volume_rows(spark: SparkSession, root: str) -> DataFrame:
+    return ops.stock_volume_rows(read_table(spark, root, "stock_days"))
+
+
+STOCK_VOLUME_ROWS_SQL = """
+SELECT stock_id, stock_date, volume FROM stock_days WHERE stock_id IS NOT NULL AND volume IS NOT NULL
+"""
+
+
 def stock_total_volume(spark: SparkSession, root: str) -> DataFrame:
     return ops.stock_total_volume(read_table(spark, root, "stock_days"))
 

@@ -26,6 +26,32 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and split sizes for a run over ``input_bytes`` on ``cores`` task slots.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes`` each
+    (small enough to aggregate and sort in executor memory, large enough to
+    keep task overhead low); the shuffle partition count is at least a few
+    waves of the cluster so adaptive execution has room to coalesce. Skewed
+    partitions above four times the target are split by adaptive execution.
+    """
+    partitions = max(cores * 3, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on a running session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def build_session(master: str | None = None, app: str = "batchlens",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""

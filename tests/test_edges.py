@@ -328,3 +328,13 @@ def test_time_parsing_ignores_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [(r["ts"], r["day"]) for r in got] == [
         (dt.datetime(2000, 10, 8, 0, 30), dt.date(2000, 10, 8)), (None, None), (None, None)]
+
+
+def test_scale_settings():
+    from batchlens.session import scale_settings
+
+    big = scale_settings(100 * 10**12, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == -(-100 * 10**12 // (256 << 20))
+    small = scale_settings(10**6, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"]) == 4 * (256 << 20)
