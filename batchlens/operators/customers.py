@@ -152,14 +152,22 @@ def top_buyers_named(txns: DataFrame, custs: DataFrame, n: int = 10) -> DataFram
 def cash_credit_bags(txns: DataFrame) -> DataFrame:
     """Per product, the sorted cash amounts and the sorted credit amounts.
 
-    One grouping pass builds both lists; products seen only with other
-    payment modes are left out, and a side with no amounts is an empty list.
+    Equal amounts of a product and side are counted first (combined
+    map-side), so the shuffle and the per-product sort see each distinct
+    amount once; the lists are then expanded back to one entry per
+    transaction. Products seen only with other payment modes are left out,
+    and a side with no amounts is an empty list.
     """
     u = unique_txns(txns, "product", "spendby", "amount").where(F.col("spendby").isin("cash", "credit"))
-    return u.groupBy("product").agg(
-        F.sort_array(F.collect_list(F.when(F.col("spendby") == "cash", F.col("amount")))).alias("cash_amounts"),
-        F.sort_array(F.collect_list(F.when(F.col("spendby") == "credit", F.col("amount")))).alias("credit_amounts"),
-    )
+    counted = u.groupBy("product", "spendby", "amount").agg(F.count("*").cast("int").alias("times"))
+
+    def side(name: str):
+        runs = F.sort_array(F.collect_list(
+            F.when((F.col("spendby") == name) & F.col("amount").isNotNull(), F.struct("amount", "times"))))
+        return F.flatten(F.transform(runs, lambda r: F.array_repeat(r["amount"], r["times"])))
+
+    return counted.groupBy("product").agg(side("cash").alias("cash_amounts"),
+                                          side("credit").alias("credit_amounts"))
 
 
 def cash_credit_totals(txns: DataFrame) -> DataFrame:
