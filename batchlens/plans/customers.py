@@ -37,7 +37,9 @@ def top_customers_report(spark: SparkSession, root: str, out: str, n: int = 10,
     """
     txns, custs = _tc(spark, root)
     write_delimited(ops.top_customers(txns, custs, n), out, mode=mode)
-    return read_delimited(spark, out, TOP_CUSTOMERS_SCHEMA).orderBy(F.desc("amt"), "custno")
+    # At most n rows: one partition sorted in report order.
+    return read_delimited(spark, out, TOP_CUSTOMERS_SCHEMA).coalesce(1) \
+        .sortWithinPartitions(F.desc("amt"), "custno")
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +60,8 @@ LIMIT 10
 def top_professions(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "top_professions")
     write_delimited(ops.top_professions(read_table(spark, root, "custs")), out)
-    return read_delimited(spark, out, PROFESSION_COUNT_SCHEMA).orderBy(F.desc("headcount"), "profession")
+    return read_delimited(spark, out, PROFESSION_COUNT_SCHEMA).coalesce(1) \
+        .sortWithinPartitions(F.desc("headcount"), "profession")
 
 
 TOP_PROFESSIONS_SQL = """
