@@ -3,6 +3,7 @@
 All rows here are made up for the tests.
 """
 
+import datetime as dt
 import os
 
 import pytest
@@ -113,7 +114,6 @@ def test_speed_limit_and_resent_readings(spark):
 
 
 def test_stock_ranges(spark):
-    import datetime as dt
     d = dt.date(2005, 1, 3)
     stocks = spark.createDataFrame([
         ("X", "A", d, 1.0, 12.0, 10.0, 1.0, 5, 1.0), ("X", "A", d, 1.0, 12.0, 10.0, 1.0, 5, 1.0),
@@ -145,7 +145,7 @@ def test_sentiment_cases(spark):
                                   "path STRING, line_no BIGINT, line STRING")
     lex = spark.createDataFrame([("bad", -2), ("awful", -3), ("Good", 3), ("very good", 4), ("fine", 0)],
                                 "word STRING, score INT")
-    only_negative = sentiment = text.sentiment_percent(lines, lex).first()
+    only_negative = text.sentiment_percent(lines, lex).first()
     assert (only_negative["positive"], only_negative["negative"], only_negative["pct"]) == (0, 7, -100.0)
     none_known = text.sentiment_percent(lines.where("line_no = 2"), lex).first()
     assert (none_known["positive"], none_known["negative"], none_known["pct"]) == (0, 0, None)
@@ -155,7 +155,6 @@ def test_sentiment_cases(spark):
     lex2 = spark.createDataFrame([("good", 3), ("bad", -1)], "word STRING, score INT")
     per_post = bag(text.tweet_sentiment(posts, lex2).collect())
     assert per_post == [("1", 3, 1, 50.0), ("2", 0, 0, None)]
-    assert sentiment is only_negative
 
 
 def test_binary_duplicates_and_packing(spark, scratch):
@@ -316,7 +315,6 @@ def test_extract_and_format_fields(spark):
 
 def test_time_parsing_ignores_the_session_time_zone(spark):
     from batchlens.functions.scalar import parse_local_timestamp, us_date
-    import datetime as dt
 
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
