@@ -23,18 +23,30 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str, props: dict)
     return (row["lo"], row["hi"]) if row else (None, None)
 
 
-def import_parallel(spark: SparkSession, url: str, table: str, key: str, n: int, props: dict) -> DataFrame:
-    """Read a keyed table in n parallel ranges of its primary key.
+def key_range_predicates(key: str, lo: int, hi: int, n: int) -> list[str]:
+    """n WHERE clauses that split a key into consecutive ranges over [lo, hi].
 
-    Spark's range partitioning on ``key`` issues one query per range; the
-    first and last ranges are open-ended, so no row is lost or read twice
-    whatever n is.
+    The first range is open below (and takes NULL keys) and the last is open
+    above, so every row matches exactly one clause even if keys outside
+    [lo, hi] appear while the import runs.
     """
+    n = max(1, min(n, hi - lo + 1))
+    cuts = [lo + (hi - lo + 1) * i // n for i in range(1, n)]
+    if not cuts:
+        return [f"{key} IS NULL OR {key} IS NOT NULL"]
+    clauses = [f"{key} < {cuts[0]} OR {key} IS NULL"]
+    clauses += [f"{key} >= {a} AND {key} < {b}" for a, b in zip(cuts, cuts[1:])]
+    clauses.append(f"{key} >= {cuts[-1]}")
+    return clauses
+
+
+def import_parallel(spark: SparkSession, url: str, table: str, key: str, n: int, props: dict) -> DataFrame:
+    """Read a keyed table in n parallel ranges of its primary key (one query per range)."""
     lo, hi = key_bounds(spark, url, table, key, props)
     if lo is None:
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, column=key, lowerBound=int(lo), upperBound=int(hi) + 1,
-                           numPartitions=max(1, n), properties=props)
+    return spark.read.jdbc(url, table, predicates=key_range_predicates(key, int(lo), int(hi), n),
+                           properties=props)
 
 
 def import_keyless(spark: SparkSession, url: str, table: str, props: dict) -> DataFrame:
@@ -57,22 +69,36 @@ def import_query(spark: SparkSession, url: str, sql: str, props: dict) -> DataFr
     return spark.read.format("jdbc").option("url", url).option("query", sql).options(**props).load()
 
 
+def incremental_window(last_value, hi):
+    """(exclusive lower, inclusive upper) bound of the rows still to import, or None.
+
+    ``hi`` is the check column's maximum read once before the import; nothing
+    is new when it is missing or not above ``last_value``.
+    """
+    if hi is None or (last_value is not None and hi <= last_value):
+        return None
+    return last_value, hi
+
+
 def import_incremental(spark: SparkSession, url: str, table: str, check_col: str, last_value,
-                       target: str, props: dict) -> tuple[DataFrame, object]:
-    """Append rows with ``last_value < check_col <= H`` and return them with the next last value.
+                       target: str, props: dict) -> tuple[DataFrame | None, object]:
+    """Append rows with ``last_value < check_col <= H`` to ``target``; return them and the next last value.
 
     H is read once before the import, so rows arriving during the import
     wait for the next run. The next last value is H, or ``last_value`` when
     nothing is new, and it is returned only after the write has succeeded.
     """
     _, hi = key_bounds(spark, url, table, check_col, props)
-    if hi is None or (last_value is not None and hi <= last_value):
-        return spark.read.jdbc(url, table, properties=props).limit(0), last_value
-    rows = spark.read.jdbc(url, table, properties=props).where(F.col(check_col) <= F.lit(hi))
-    if last_value is not None:
-        rows = rows.where(F.col(check_col) > F.lit(last_value))
+    window = incremental_window(last_value, hi)
+    if window is None:
+        return None, last_value
+    low, high = window
+    rows = spark.read.jdbc(url, table, properties=props).where(F.col(check_col) <= F.lit(high))
+    if low is not None:
+        rows = rows.where(F.col(check_col) > F.lit(low))
     rows.write.mode("append").parquet(target)
-    return rows, hi
+    return spark.read.parquet(target).where(
+        (F.col(check_col) <= F.lit(high)) & (F.lit(low).isNull() | (F.col(check_col) > F.lit(low)))), high
 
 
 def import_compressed(spark: SparkSession, url: str, table: str, target: str, props: dict) -> str:
@@ -99,3 +125,26 @@ def import_to_table(spark: SparkSession, df: DataFrame, table: str, create_only:
     """Import rows into a managed table; ``create_only`` refuses an existing table."""
     df.write.mode("errorifexists" if create_only else "append").saveAsTable(table)
     return table
+
+
+def import_all_tables(spark: SparkSession, catalog: str, namespace: str, url: str, props: dict,
+                      root: str) -> DataFrame:
+    """Import every table of a source schema into its own folder under ``root``.
+
+    Tables are discovered through a JDBC catalog registered as ``catalog``
+    (``spark.sql.catalog.<name>`` set to Spark's JDBC table catalog). Returns
+    one row per table: its lower-case name and the rows written.
+    """
+    written = []
+    for name in list_tables(spark, catalog, namespace):
+        path = f"{root.rstrip('/')}/{name.lower()}"
+        import_keyless(spark, url, f"{namespace}.{name}", props).write.mode("errorifexists").parquet(path)
+        written.append((name.lower(), path))
+    counts = [spark.read.parquet(p).select(F.lit(n).alias("table_name"), F.count("*").alias("rows"))
+              .groupBy("table_name").agg(F.sum("rows").alias("rows")) for n, p in written]
+    if not counts:
+        return spark.createDataFrame([], "table_name STRING, rows BIGINT")
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
