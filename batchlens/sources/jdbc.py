@@ -140,8 +140,8 @@ def import_all_tables(spark: SparkSession, catalog: str, namespace: str, url: st
         path = f"{root.rstrip('/')}/{name.lower()}"
         import_keyless(spark, url, f"{namespace}.{name}", props).write.mode("errorifexists").parquet(path)
         written.append((name.lower(), path))
-    counts = [spark.read.parquet(p).select(F.lit(n).alias("table_name"), F.count("*").alias("rows"))
-              .groupBy("table_name").agg(F.sum("rows").alias("rows")) for n, p in written]
+    counts = [spark.read.parquet(p).agg(F.count("*").alias("rows"))
+              .select(F.lit(n).alias("table_name"), "rows") for n, p in written]
     if not counts:
         return spark.createDataFrame([], "table_name STRING, rows BIGINT")
     out = counts[0]
