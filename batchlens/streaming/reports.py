@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from batchlens.datasets import SPEED_SCHEMA, TWEET_SCHEMA, TXN_SCHEMA
 from batchlens.functions.scalar import us_date
 from batchlens.functions.text import hashtags
-from batchlens.streaming.sinks import file_stream, latest_rows, run_available, upsert_stream
+from batchlens.streaming.sinks import file_stream, latest_rows, read_parquet_or_empty, run_available, upsert_stream
 
 # Posts carry their time as 'Fri Sep 01 04:55:41 +0000 2017'; the weekday
 # prefix is dropped before parsing.
@@ -32,6 +32,12 @@ def _reading_time() -> F.Column:
     return F.timestamp_millis(F.expr("try_cast(unixtime AS BIGINT)"))
 
 
+def _arrival_time() -> F.Column:
+    """Arrival instant of a reading: its zone-free receipt time read as UTC."""
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', received_at)")
+    return F.timestamp_micros(micros)
+
+
 def _post_time(col: str = "created_at") -> F.Column:
     return F.try_to_timestamp(F.substring(F.col(col), 5, 64), F.lit(POST_TIME_PATTERN))
 
@@ -45,8 +51,11 @@ def _dedupe(stream: DataFrame, keys: list[str], event_time: str | None, horizon:
 def speed_offence_stream(spark: SparkSession, src: str, sink: str, checkpoint: str,
                          limit: float = 65.0, dedupe_horizon: str | None = None) -> DataFrame:
     """Keep per-vehicle reading and offence counts up to date; returns the current rates."""
-    readings = file_stream(spark, src, SPEED_SCHEMA).where(F.col("speed").isNotNull())
-    unique = _dedupe(readings, ["vehicle", "speed", "unixtime"], "received_at", dedupe_horizon)
+    readings = (file_stream(spark, src, SPEED_SCHEMA).where(F.col("speed").isNotNull())
+                .withColumn("arrived", _arrival_time()))
+    # The horizon is measured in arrival time, so a late reading is never
+    # discarded; only the memory of keys older than the horizon is.
+    unique = _dedupe(readings, ["vehicle", "speed", "unixtime"], "arrived", dedupe_horizon)
     counts = unique.groupBy("vehicle").agg(
         F.count("*").alias("readings"), F.count_if(F.col("speed") > limit).alias("offences"))
     upsert_stream(counts, sink, checkpoint)
@@ -109,4 +118,4 @@ def tweets_stream_ingest(spark: SparkSession, src: str, table_path: str, checkpo
     posts = file_stream(spark, src, TWEET_SCHEMA).dropDuplicates(["id"])
     run_available(posts.writeStream.outputMode("append").format("parquet").option("path", table_path),
                   checkpoint)
-    return spark.read.schema(TWEET_SCHEMA).parquet(table_path)
+    return read_parquet_or_empty(spark, table_path, TWEET_SCHEMA)

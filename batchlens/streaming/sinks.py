@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -50,9 +51,19 @@ def upsert_stream(updates: DataFrame, sink: str, checkpoint: str) -> None:
     run_available(updates.writeStream.outputMode("update").foreachBatch(epoch_writer(sink)), checkpoint)
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet rows under ``path``; no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def latest_rows(spark: SparkSession, sink: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Current value per key of an epoch sink: the row written by the latest batch."""
-    rows = spark.read.schema(f"{schema}, epoch BIGINT").parquet(sink)
+    rows = read_parquet_or_empty(spark, sink, f"{schema}, epoch BIGINT")
     values = [c for c in rows.columns if c not in keys and c != "epoch"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -4,6 +4,7 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
+import os
 
 from batchlens.datasets import SPEED_SCHEMA, TWEET_SCHEMA, TXN_SCHEMA
 from batchlens.operators import readings
@@ -69,3 +70,19 @@ def test_hashtags_and_ingest(spark, scratch):
     assert counts == {(4, "#spark"): 2, (4, "#a"): 1, (4, "#über_tag"): 1, (5, "#spark"): 1}
     table = _run_twice(a, b, f"{scratch}/ingest", lambda s, k, c: reports.tweets_stream_ingest(spark, s, k, c))
     assert sorted(r["id"] for r in table.collect()) == ["1", "2", "3"]
+
+
+def test_empty_source_gives_empty_results(spark, scratch):
+    os.makedirs(f"{scratch}/incoming")
+    rates = reports.speed_offence_stream(spark, f"{scratch}/incoming", f"{scratch}/sink", f"{scratch}/cp")
+    assert rates.count() == 0 and rates.columns == ["vehicle", "pct"]
+    posts = reports.tweets_stream_ingest(spark, f"{scratch}/incoming", f"{scratch}/table", f"{scratch}/cp2")
+    assert posts.count() == 0
+
+
+def test_bounded_dedupe_horizon(spark, scratch):
+    a = _speeds(spark, [("V1", 70.0, "1709251200000"), ("V1", 60.0, "1709251260000")])
+    b = _speeds(spark, [("V1", 70.0, "1709251200000"), ("V2", 80.0, "1709251320000")])
+    got = _run_twice(a, b, scratch,
+                     lambda s, k, c: reports.speed_offence_stream(spark, s, k, c, dedupe_horizon="1 day"))
+    assert dict(got.collect()) == {"V1": 50.0, "V2": 100.0}
