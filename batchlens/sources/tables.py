@@ -67,6 +67,23 @@ def partition_overwrite_mode(spark: SparkSession, mode: str):
         spark.conf.set(key, previous)
 
 
+@contextlib.contextmanager
+def bucketed_scans(spark: SparkSession):
+    """Plan and run queries inside the block with bucketed scans always on.
+
+    A filter on the bucket column then reads only the matching buckets. Left
+    on everywhere it would cap a scan's parallelism at the bucket count, so it
+    is scoped to the queries that benefit.
+    """
+    key = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def load_overwrite(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replace a table's rows with ``df`` (columns matched by name)."""
     cols = spark.table(table).columns

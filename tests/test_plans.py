@@ -5,6 +5,7 @@ size does not matter.
 """
 
 import os
+import re
 
 import pytest
 
@@ -12,6 +13,7 @@ from batchlens.datasets import read_table
 from batchlens.operators import customers, readings, retail, text
 from batchlens.plans import tables as table_jobs
 from batchlens.session import fresh_database
+from batchlens.sources import tables
 from helpers import plan_text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -80,3 +82,18 @@ def test_stock_maxima_skip_de_duplication(spark, root):
     stocks = read_table(spark, root, "stock_days")
     assert plan_text(readings.stock_max_range(stocks)).count("Exchange hashpartitioning") == 1
     assert plan_text(readings.stock_total_volume(stocks)).count("Exchange hashpartitioning") == 2
+
+
+def test_bucket_pruning_reads_only_matching_buckets(spark, root):
+    db = fresh_database(spark, "plan_buckets")
+    table = tables.qualified(db, "b")
+    tables.save_partitioned(read_table(spark, root, "txnrecords"), table, ["category"], buckets=(10, "state"))
+    states = [r["state"] for r in spark.table(table).where("category = 'Golf'").select("state").distinct()
+              .orderBy("state").limit(2).collect()]
+    expected = table_jobs.category_amount_in_states(spark, table, "Golf", states).first()["amount"]
+    with tables.bucketed_scans(spark):
+        df = table_jobs.category_amount_in_states(spark, table, "Golf", states)
+        plan = plan_text(df)
+        got = df.first()["amount"]
+    assert re.search(r"SelectedBucketsCount: [12] out of 10", plan)
+    assert got == pytest.approx(expected)
