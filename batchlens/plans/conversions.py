@@ -136,11 +136,15 @@ def copy_text_files(spark: SparkSession, src: str, dst: str) -> str:
 
     Each file becomes the folder ``path=<relative name>`` holding its lines in
     numbered parts; concatenating the parts in name order gives the file.
-    Lines are range-partitioned on (file, line number), so a very large file
-    is written by several tasks, each a contiguous run of its lines.
+    Lines are range-partitioned on (file, split offset, position), which is
+    already file order, so the copy is a single pass and a very large file is
+    written by several tasks, each a contiguous run of its lines.
     """
-    lines = source_lines(spark, src)
-    ordered = lines.repartitionByRange("path", "line_no").sortWithinPartitions("path", "line_no")
+    base = src.rstrip("/")
+    rel = F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{base}') + {len(base)})")
+    lines = tagged_lines(spark, src, rel, [F.col("_metadata.file_block_start")])
+    order = ["path", "_o0", "pos"]
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.select("path", F.col("line").alias("value")).write.mode("errorifexists").partitionBy("path").text(dst)
     return dst
 
