@@ -11,7 +11,7 @@ row per key and a hot account never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.scalar import age_level, share_pct, text_month
@@ -105,14 +105,20 @@ def sales_share_by_payment(txns: DataFrame) -> DataFrame:
 def sales_share_by_age_band(txns: DataFrame, custs: DataFrame) -> DataFrame:
     """Sales per customer age level; the share's base is all transactions.
 
-    The base is summed from the per-customer sums (unknown buyers included)
-    that feed the join, so the feed is read and shuffled once.
+    Per-customer sums are left-joined to the master and grouped by level,
+    with buyers missing from the master as one extra group; the base is the
+    sum over those few grouped rows (a window over at most five rows), so the
+    feed is read and shuffled once.
     """
     per_cust = unique_txns(txns, "custno", "amount").groupBy("custno").agg(F.sum("amount").alias("spend"))
-    total = per_cust.agg(F.sum("spend")).scalar()
-    joined = per_cust.join(custs.select("custno", "age"), "custno")
-    return (joined.groupBy(age_level("age").alias("level")).agg(F.sum("spend").alias("s"))
-            .select("level", F.round("s", 2).alias("sales"), share_pct(F.col("s"), total).alias("pct")))
+    master = custs.select("custno", "age", F.lit(True).alias("known"))
+    joined = per_cust.join(master, "custno", "left")
+    grouped = joined.groupBy(F.col("known").isNotNull().alias("matched"),
+                             F.when(F.col("known").isNotNull(), age_level("age")).alias("level")) \
+        .agg(F.sum("spend").alias("s"))
+    with_total = grouped.withColumn("total", F.sum("s").over(Window.partitionBy(F.lit(0))))
+    return (with_total.where(F.col("matched"))
+            .select("level", F.round("s", 2).alias("sales"), share_pct(F.col("s"), F.col("total")).alias("pct")))
 
 
 def customer_age_levels(custs: DataFrame) -> DataFrame:
