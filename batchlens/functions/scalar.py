@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Customer age levels: below 30, 30 to 49, 50 and above; no age is 'others'.
-AGE_LEVELS = ("low", "middle", "old", "others")
-# Staff age bands: up to 20, 21 to 30, above 30.
-STAFF_BANDS = ("<=20", "21-30", ">30")
 # Retail age-group codes ranked on their own; other codes are pooled.
 AGE_CODES = ("A", "B", "C", "D", "E", "F", "G", "H", "I", "J")
 
@@ -23,6 +19,7 @@ def _col(c: Column | str) -> Column:
 
 
 def age_level(age: Column | str) -> Column:
+    """Customer age level: 'low' below 30, 'middle' 30 to 49, 'old' 50 and above, else 'others'."""
     a = _col(age)
     return (F.when(a < 30, "low").when(a < 50, "middle").when(a >= 50, "old")
             .otherwise("others"))

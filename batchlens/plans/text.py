@@ -7,7 +7,6 @@ state the same result in plain SQL over the raw tables where SQL can.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from batchlens.datasets import read_table
 from batchlens.functions.udf import register_to_upper
@@ -134,8 +133,3 @@ def dedupe_binary_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 DEDUPE_BINARY_FILES_SQL = "SELECT md5(content) AS md5, min(path) AS path FROM file_blobs GROUP BY 1"
-
-
-def word_shard_counts(sharded: DataFrame) -> DataFrame:
-    """Words per shard, for checking a sharded write."""
-    return sharded.groupBy("shard").agg(F.count("*").alias("words"))

@@ -63,12 +63,6 @@ def build_session(master: str | None = None, app: str = "batchlens",
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Epoch and date conversions in this library are defined in UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
