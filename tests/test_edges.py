@@ -336,3 +336,12 @@ def test_scale_settings():
     small = scale_settings(10**6, 8)
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(big["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"]) == 4 * (256 << 20)
+
+
+def test_command_line_lists_jobs(capsys):
+    from batchlens.__main__ import jobs, main
+
+    registry = jobs()
+    assert {"top_customers", "word_count_lower", "partition_txns_by_category"} <= set(registry)
+    main(["--list"])
+    assert "top_customers" in capsys.readouterr().out.split()
