@@ -134,8 +134,8 @@ SELECT band, gender, id, name, age, salary FROM r WHERE rn = 1
 def staff_shards_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Write one output folder per age band and return the shards read back."""
     out = fresh_dir(spark, "staff_shards")
-    ops.staff_shards(read_table(spark, root, "staff")).write.mode("errorifexists") \
-        .partitionBy("shard").parquet(out)
+    ops.staff_shards(read_table(spark, root, "staff")).hint("rebalance", "shard") \
+        .write.mode("errorifexists").partitionBy("shard").parquet(out)
     back = spark.read.schema("id STRING, name STRING, age INT, gender STRING, salary INT, shard STRING") \
         .parquet(out)
     return back.select("shard", "id", "name", "age", "gender", "salary")
