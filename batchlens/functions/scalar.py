@@ -11,7 +11,6 @@ AGE_CODES = ("A", "B", "C", "D", "E", "F", "G", "H", "I", "J")
 # Epoch start as a time-zone-free timestamp; epoch arithmetic from here does
 # not depend on the session time zone.
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-READABLE_TIME = "yyyy-MM-dd HH:mm:ss"
 
 
 def _col(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
 
-from batchlens.functions.scalar import READABLE_TIME, epoch_millis_expr
+from batchlens.functions.scalar import epoch_millis_expr
 
 
 def upper_text_udf():
@@ -36,7 +36,14 @@ def register_to_upper(spark: SparkSession, name: str = "to_upper") -> str:
 
 
 def register_userdate(spark: SparkSession, name: str = "userdate") -> str:
-    body = f"date_format({epoch_millis_expr('x')}, '{READABLE_TIME}')"
+    """Register ``name(text)``: 'yyyy-MM-dd HH:mm:ss' in UTC, milliseconds dropped.
+
+    The time is built and rendered as a zone-free timestamp (rendering goes
+    through a cast to text, not a date format, which would pass through the
+    session time zone), so the session's zone and its daylight-saving gaps
+    never shift the result.
+    """
+    body = f"substr(CAST({epoch_millis_expr('x')} AS STRING), 1, 19)"
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(x STRING) RETURNS STRING RETURN {body}"
     )

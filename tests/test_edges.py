@@ -328,6 +328,23 @@ def test_time_parsing_ignores_the_session_time_zone(spark):
         (dt.datetime(2000, 10, 8, 0, 30), dt.date(2000, 10, 8)), (None, None), (None, None)]
 
 
+def test_epoch_text_ignores_the_session_time_zone(spark):
+    from batchlens.functions.udf import register_userdate
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        fn = register_userdate(spark)
+        # 02:31:57 UTC on 2024-03-10 falls in the hour that clock skips locally.
+        got = spark.sql(f"SELECT {fn}('1710037917608') a, {fn}('-1000') b").first()
+        speeds = spark.createDataFrame([("V", 70.0, "1710037917608", None)], SPEED_SCHEMA)
+        day = readings.vehicle_daily_offences(speeds).first()["day"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (got["a"], got["b"]) == ("2024-03-10 02:31:57", "1969-12-31 23:59:59")
+    assert day == dt.date(2024, 3, 10)
+
+
 def test_scale_settings():
     from batchlens.session import scale_settings
 
