@@ -5,6 +5,7 @@ All rows here are made up for the tests.
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from batchlens.plans import conversions
 from batchlens.plans import tables as table_jobs
 from batchlens.session import fresh_database
 from batchlens.sources import files, tables
-from batchlens.sources.binary import pack_binary_files
-from helpers import bag
+from batchlens.sources.binary import listed_files, pack_binary_files
+from helpers import bag, plan_text
 
 
 def retail_rows(spark, rows):
@@ -172,6 +173,11 @@ def test_binary_duplicates_and_packing(spark, scratch):
     packed = {r["path"]: (bytes(r["content"]), r["length"])
               for r in pack_binary_files(spark, root, f"{scratch}/manifest.txt", f"{scratch}/c1").collect()}
     assert packed == {"/x y/1.bin": (b"\x01\x02", 2), "/x y/empty.bin": (b"", 0), "/big.bin": (bytes(1 << 21), 1 << 21)}
+    # The manifest is broadcast: file bytes are joined where they were read, never shuffled.
+    joined = plan_text(listed_files(spark, root, f"{scratch}/manifest.txt"))
+    content_scan = re.search(r"FileScan binaryFile \[path#\d+,content#\d+\]", joined)
+    assert content_scan and "BroadcastHashJoin" in joined
+    assert "Exchange" not in joined[joined.index("BroadcastHashJoin"):content_scan.start()]
     with open(f"{scratch}/manifest2.txt", "w") as fh:
         fh.write("/x y/1.bin\n/missing.bin\n")
     with pytest.raises(Exception, match="missing.bin"):
