@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from batchlens.plans import customers, readings, retail, tables, text
+from batchlens.plans import customers, readings, retail, students, tables, text
 
-MODULES = (customers, retail, readings, text, tables)
+MODULES = (customers, retail, readings, students, text, tables)
 
 
 def jobs() -> dict:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.sources.files import write_avro, write_delimited, write_sequencefile
+from batchlens.sources.incremental import append_new_rows
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str, props: dict) -> tuple[int | None, int | None]:
@@ -69,36 +70,19 @@ def import_query(spark: SparkSession, url: str, sql: str, props: dict) -> DataFr
     return spark.read.format("jdbc").option("url", url).option("query", sql).options(**props).load()
 
 
-def incremental_window(last_value, hi):
-    """(exclusive lower, inclusive upper) bound of the rows still to import, or None.
-
-    ``hi`` is the check column's maximum read once before the import; nothing
-    is new when it is missing or not above ``last_value``.
-    """
-    if hi is None or (last_value is not None and hi <= last_value):
-        return None
-    return last_value, hi
-
-
 def import_incremental(spark: SparkSession, url: str, table: str, check_col: str, last_value,
                        target: str, props: dict) -> tuple[DataFrame | None, object]:
     """Append rows with ``last_value < check_col <= H`` to ``target``; return them and the next last value.
 
-    H is read once before the import, so rows arriving during the import
-    wait for the next run. The next last value is H, or ``last_value`` when
-    nothing is new, and it is returned only after the write has succeeded.
+    H is computed by the database once before the import, so rows arriving
+    during the import wait for the next run; the range filter is pushed to
+    the database. The next last value is H, or ``last_value`` when nothing is
+    new, and it is returned only after the write has succeeded.
     """
     _, hi = key_bounds(spark, url, table, check_col, props)
-    window = incremental_window(last_value, hi)
-    if window is None:
+    if hi is None:
         return None, last_value
-    low, high = window
-    rows = spark.read.jdbc(url, table, properties=props).where(F.col(check_col) <= F.lit(high))
-    if low is not None:
-        rows = rows.where(F.col(check_col) > F.lit(low))
-    rows.write.mode("append").parquet(target)
-    return spark.read.parquet(target).where(
-        (F.col(check_col) <= F.lit(high)) & (F.lit(low).isNull() | (F.col(check_col) > F.lit(low)))), high
+    return append_new_rows(spark.read.jdbc(url, table, properties=props), check_col, last_value, target, hi=hi)
 
 
 def import_compressed(spark: SparkSession, url: str, table: str, target: str, props: dict) -> str:

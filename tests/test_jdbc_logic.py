@@ -1,9 +1,14 @@
-"""Database-import logic that needs no database: key ranges and the incremental window."""
+"""Import logic that needs no database: key ranges and incremental copies of a growing table."""
+
+import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from batchlens.sources.jdbc import incremental_window, key_range_predicates
+from batchlens.datasets import read_table
+from batchlens.sources.incremental import append_new_rows, incremental_window
+from batchlens.sources.jdbc import key_range_predicates
 
 
 @pytest.mark.parametrize("lo,hi,n", [(1, 9, 4), (1, 9, 1), (5, 5, 3), (-10, 1000, 7), (1, 3, 10)])
@@ -25,3 +30,35 @@ def test_incremental_window():
     assert incremental_window(9, 9) is None
     assert incremental_window(None, 9) == (None, 9)
     assert incremental_window(3, None) is None
+
+
+def test_incremental_copies_of_a_growing_table(spark, data_root, scratch):
+    students = read_table(spark, os.path.join(data_root, "sf0.01"), "student_master")
+    ids = sorted(r["student_id"] for r in students.select("student_id").collect())
+    cut = ids[len(ids) // 2]
+    first_source, target = f"{scratch}/source-1", f"{scratch}/copy"
+    students.where(F.col("student_id") <= cut).write.parquet(first_source)
+
+    appended, last = append_new_rows(spark.read.parquet(first_source), "student_id", None, target)
+    assert last == cut and appended.count() == len(ids) // 2 + 1
+
+    again, same = append_new_rows(spark.read.parquet(first_source), "student_id", last, target)
+    assert again is None and same == last
+
+    # The source grows: the next run copies exactly the rows above the last value.
+    appended, last = append_new_rows(students, "student_id", last, target)
+    assert last == ids[-1]
+    assert sorted(r[0] for r in appended.select("student_id").collect()) == [i for i in ids if i > cut]
+    copied = spark.read.parquet(target)
+    assert copied.count() == len(ids) == copied.select("student_id").distinct().count()
+    assert copied.exceptAll(students).count() == 0
+
+    # A write that fails (plain text cannot hold three columns) reports no new last value.
+    with pytest.raises(Exception):
+        append_new_rows(students, "student_id", None, f"{scratch}/copy-as-text", fmt="text")
+
+
+def test_incremental_copy_of_an_empty_source(spark, scratch):
+    empty = spark.createDataFrame([], "student_id BIGINT, name STRING")
+    assert append_new_rows(empty, "student_id", 7, f"{scratch}/copy") == (None, 7)
+    assert not os.path.exists(f"{scratch}/copy")
