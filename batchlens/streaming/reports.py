@@ -58,7 +58,7 @@ def speed_offence_stream(spark: SparkSession, src: str, sink: str, checkpoint: s
     unique = _dedupe(readings, ["vehicle", "speed", "unixtime"], "arrived", dedupe_horizon)
     counts = unique.groupBy("vehicle").agg(
         F.count("*").alias("readings"), F.count_if(F.col("speed") > limit).alias("offences"))
-    upsert_stream(counts, sink, checkpoint)
+    upsert_stream(counts, sink, checkpoint, ["vehicle"])
     return offence_rates(spark, sink)
 
 
@@ -86,7 +86,7 @@ def speed_offences_per_window(spark: SparkSession, src: str, sink: str, checkpoi
               .agg(F.count("*").alias("readings"), F.count_if(F.col("speed") > limit).alias("offences"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "vehicle", "readings", "offences"))
-    upsert_stream(counts, sink, checkpoint)
+    upsert_stream(counts, sink, checkpoint, ["window_start", "window_end", "vehicle"])
     return latest_rows(spark, sink, ["window_start", "window_end", "vehicle"],
                        "window_start TIMESTAMP, window_end TIMESTAMP, vehicle STRING, "
                        "readings BIGINT, offences BIGINT")
@@ -97,7 +97,7 @@ def txn_stream_daily_sales(spark: SparkSession, src: str, sink: str, checkpoint:
     txns = file_stream(spark, src, TXN_SCHEMA).dropDuplicates(["txnno"])
     daily = txns.groupBy(us_date("txndate").alias("sale_date"), "category").agg(
         F.sum("amount").alias("sales"), F.count("*").alias("n"))
-    upsert_stream(daily, sink, checkpoint)
+    upsert_stream(daily, sink, checkpoint, ["sale_date", "category"])
     return latest_rows(spark, sink, ["sale_date", "category"],
                        "sale_date DATE, category STRING, sales DOUBLE, n BIGINT")
 
@@ -109,7 +109,7 @@ def hashtag_counts_stream(spark: SparkSession, src: str, sink: str, checkpoint:
         F.timestamp_seconds(F.floor(F.unix_seconds(_post_time()) / 3600) * 3600).alias("hour"),
         F.explode(hashtags("text")).alias("hashtag"))
     counts = tags.groupBy("hour", "hashtag").agg(F.count("*").alias("n"))
-    upsert_stream(counts, sink, checkpoint)
+    upsert_stream(counts, sink, checkpoint, ["hour", "hashtag"])
     return latest_rows(spark, sink, ["hour", "hashtag"], "hour TIMESTAMP, hashtag STRING, n BIGINT")
 
 

@@ -5,6 +5,7 @@ All rows here are made up for the tests.
 
 import datetime as dt
 import os
+import re
 
 from batchlens.datasets import SPEED_SCHEMA, TWEET_SCHEMA, TXN_SCHEMA
 from batchlens.operators import readings
@@ -86,3 +87,30 @@ def test_bounded_dedupe_horizon(spark, scratch):
     got = _run_twice(a, b, scratch,
                      lambda s, k, c: reports.speed_offence_stream(spark, s, k, c, dedupe_horizon="1 day"))
     assert dict(got.collect()) == {"V1": 50.0, "V2": 100.0}
+
+
+def test_snapshots_bound_what_readers_scan(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from batchlens.streaming import sinks
+
+    deliveries = [[("V1", 70.0, "1"), ("V2", 50.0, "2")], [("V1", 80.0, "3")], [("V3", 99.0, "4")],
+                  [("V2", 90.0, "5"), ("V1", 10.0, "6")], [("V4", 1.0, "7")]]
+    src, sink, cp = f"{scratch}/incoming", f"{scratch}/sink", f"{scratch}/cp"
+
+    def run():
+        stream = sinks.file_stream(spark, src, SPEED_SCHEMA, files_per_batch=1)
+        counts = stream.groupBy("vehicle").agg(F.count("*").alias("n"), F.max("speed").alias("top"))
+        sinks.upsert_stream(counts, sink, cp, ["vehicle"], snapshot_every=2)
+        return sinks.latest_rows(spark, sink, ["vehicle"], "vehicle STRING, n BIGINT, top DOUBLE")
+
+    for i, rows in enumerate(deliveries):
+        _speeds(spark, rows).coalesce(1).write.parquet(f"{src}/part-{i}")
+        if i in (2, 4):  # stop and restart twice, mid-way and at the end
+            got = run()
+    assert sorted(os.listdir(f"{sink}/kind=full")) == ["epoch=1", "epoch=3"]
+    assert sorted(os.listdir(f"{sink}/kind=delta")) == ["epoch=0", "epoch=2", "epoch=4"]
+    assert bag(got.collect()) == bag([("V1", 3, 80.0), ("V2", 2, 90.0), ("V3", 1, 99.0), ("V4", 1, 1.0)])
+    # Readers start at the latest snapshot: older folders are pruned from the scan.
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(epoch#\d+L >= 3\)", plan), plan
