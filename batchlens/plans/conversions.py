@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from batchlens.functions.records import extract_fields
+from batchlens.operators.retail import load_retail_lines
 from batchlens.session import fresh_database
 from batchlens.sources import files, tables
 
@@ -95,6 +97,29 @@ def read_export_tree(spark: SparkSession, src: str, schema: str) -> DataFrame:
     return files.read_delimited(spark, src, schema, header=True, recursive=True)
 
 
+# Field positions and types of the retail till export, one line per basket
+# line: date; card; age code; area; subclass; product; quantity; cost; sales.
+RETAIL_TEXT_FIELDS = {
+    "txn_date": (0, "string"), "cust_id": (1, "string"), "age": (2, "string"), "area": (3, "string"),
+    "prod_subclass": (4, "string"), "prod_id": (5, "string"),
+    "qty": (6, "double"), "total_cost": (7, "double"), "total_sales": (8, "double"),
+}
+
+
+def retail_lines_from_text(spark: SparkSession, src: str, sep: str = ";") -> DataFrame:
+    """Typed retail lines from the till's raw text export under ``src``.
+
+    Each line is split on ``sep``, its fields trimmed, picked by position and
+    cast in the JVM (a short line or a bad number gives NULLs instead of
+    failing the job), then typed as the loaded retail feed: keys trimmed,
+    empty keys NULL, the date parsed without a time zone. Blank lines are
+    skipped. Text files are read in parallel splits.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").text(src)
+    lines = raw.select(F.col("value").alias("line")).where(F.trim("line") != "")
+    return load_retail_lines(extract_fields(lines, RETAIL_TEXT_FIELDS, sep))
+
+
 def tagged_lines(spark: SparkSession, src: str, group: F.Column, order: Sequence[F.Column]) -> DataFrame:
     """Lines of the text files under ``src`` with what fixes their order.
 

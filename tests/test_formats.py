@@ -63,3 +63,23 @@ def test_tab_separated_table_keeps_tabs_breaks_and_empties(spark, scratch):
     files.write_avro(df, f"{scratch}/avro", avro_schema)
     table = conversions.avro_to_text_table(spark, f"{scratch}/avro", avro_schema, schema, "fmt_tsv", "posts")
     assert bag(table.collect()) == bag(rows)
+
+
+def test_retail_text_export_is_parsed_by_position(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/till/day2")
+    with open(f"{scratch}/till/day1.txt", "w") as fh:
+        fh.write("2000-11-01 00:00:00;00001234  ;E ;E;110411;4710085120468 ;3;51;57\n"
+                 "\n"
+                 "2000-11-02 10:30:00;00001234;K;A;110411;4710085120468;1;bad;5\n")
+    with open(f"{scratch}/till/day2/part.txt", "w") as fh:
+        fh.write("not a date;  ;;B;130315;0020000000001;;10;\n"
+                 "2001-02-28 23:59:59;00000007;A\n")
+    got = bag(conversions.retail_lines_from_text(spark, f"{scratch}/till").collect())
+    assert got == bag([
+        (dt.datetime(2000, 11, 1), "00001234", "E", "E", "110411", "4710085120468", 3.0, 51.0, 57.0),
+        (dt.datetime(2000, 11, 2, 10, 30), "00001234", "K", "A", "110411", "4710085120468", 1.0, None, 5.0),
+        (None, None, None, "B", "130315", "0020000000001", None, 10.0, None),
+        (dt.datetime(2001, 2, 28, 23, 59, 59), "00000007", "A", None, None, None, None, None, None),
+    ])
