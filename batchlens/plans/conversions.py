@@ -50,8 +50,16 @@ def load_feed(spark: SparkSession, deliveries: Sequence[str], schema: str, label
 
 
 def truncate_and_reload(spark: SparkSession, table: str, deliveries: Sequence[str], schema: str) -> None:
-    """Empty a table (schema kept) and load the deliveries again."""
+    """Empty a table and load the deliveries again.
+
+    Between the two steps the table must still be in the catalog with the same
+    schema and no rows; otherwise the reload is not attempted.
+    """
+    before = spark.table(table).schema
     tables.truncate(spark, table)
+    emptied = spark.table(table)
+    if emptied.schema != before or not emptied.isEmpty():
+        raise RuntimeError(f"truncating {table} did not leave an empty table with its schema")
     for path in deliveries:
         tables.load_append(spark, spark.read.schema(schema).parquet(path), table)
 
