@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from batchlens.datasets import read_table
 from batchlens.functions.records import printf_record
 from batchlens.operators import customers as ops
+from batchlens.operators.relational import count_rows, union_all
 from batchlens.session import fresh_database, fresh_dir
 from batchlens.sources.files import read_delimited, read_text_lines, write_delimited, write_text_lines
 from batchlens.sources import tables
@@ -71,6 +72,25 @@ GROUP BY profession ORDER BY headcount DESC, profession LIMIT 10
 """
 
 
+def record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records per delivered feed (customer master and transactions), copies included.
+
+    A row count of a Parquet table is answered from file footers, so no
+    column data is read.
+    """
+    counts = [count_rows(read_table(spark, root, name)).select(F.lit(name).alias("table_name"),
+                                                              F.col("n").alias("records"))
+              for name in ("custs", "txnrecords")]
+    return union_all(*counts)
+
+
+RECORD_COUNTS_SQL = """
+SELECT 'custs' AS table_name, count(*) AS records FROM custs
+UNION ALL
+SELECT 'txnrecords', count(*) FROM txnrecords
+"""
+
+
 def count_by_profession(spark: SparkSession, root: str) -> DataFrame:
     return ops.count_by_profession(read_table(spark, root, "custs"))
 
