@@ -76,6 +76,14 @@ def margin_by(retail: DataFrame, key: str, half_even: bool = False) -> DataFrame
     return sales_and_cost(retail, key).select(key, rounded.alias("margin_pct"))
 
 
+def margin_summary(retail: DataFrame, key: str = "prod_id") -> DataFrame:
+    """Per key: summed quantity, profit and margin percentage (2 places, NULL when sales are 0)."""
+    g = retail.groupBy(_key(key)).agg(F.sum("qty").alias("qty"), F.sum(_sales()).alias("s"),
+                                      F.sum(_cost()).alias("c"))
+    pct = F.try_divide((F.col("s") - F.col("c")) * F.lit(100.0), F.col("s"))
+    return g.select(key, "qty", (F.col("s") - F.col("c")).alias("profit"), F.round(pct, 2).alias("margin_pct"))
+
+
 def summed_line_margin(retail: DataFrame) -> DataFrame:
     """Per product, the sum of each line's truncated whole-number margin, floored at 0.
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from batchlens.datasets import RETAIL_SCHEMA, read_table
 from batchlens.operators import retail as ops
-from batchlens.session import fresh_dir
+from batchlens.session import fresh_database, fresh_dir
+from batchlens.sources import tables
+from batchlens.sources.files import NULL_MARKER, write_delimited
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -84,6 +86,31 @@ SELECT prod_id, round((s - c) * 100.0 / nullif(s, 0), 2) AS margin_pct FROM g
 """
 
 
+MARGIN_TABLE_SCHEMA = "prod_id STRING, qty DOUBLE, profit DOUBLE, margin_pct DOUBLE"
+
+
+def product_margin_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per-product quantity, profit and margin, analysed in place as an external table.
+
+    The margin job writes its result as comma-separated files to a fresh
+    folder; an external table with a declared schema is then laid over that
+    folder, so the output is queried where it lies, without a copy into the
+    warehouse (dropping the table would leave the files).
+    """
+    out = write_delimited(ops.margin_summary(_lines(spark, root)), fresh_dir(spark, "product_margin"))
+    db = fresh_database(spark, "margin_analysis")
+    table = tables.create_external_table(spark, tables.qualified(db, "margin"), MARGIN_TABLE_SCHEMA, out,
+                                         options={"nullValue": NULL_MARKER})
+    return spark.table(table)
+
+
+PRODUCT_MARGIN_TABLE_SQL = """
+WITH g AS (SELECT trim(prod_id, ' ') AS prod_id, sum(qty) AS qty, sum(coalesce(total_sales, 0)) AS s,
+                  sum(coalesce(total_cost, 0)) AS c FROM retail_lines GROUP BY 1)
+SELECT prod_id, qty, s - c AS profit, round((s - c) * 100.0 / nullif(s, 0), 2) AS margin_pct FROM g
+"""
+
+
 def margin_by_subclass(spark: SparkSession, root: str) -> DataFrame:
     return ops.margin_by(_lines(spark, root), "prod_subclass")
 
