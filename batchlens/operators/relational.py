@@ -8,7 +8,7 @@ generation. The helpers exist for the few shapes that need care at scale:
   shuffle, so only n rows per group and map task cross the network);
 * outer joins against a master table whose key is unique, written so that
   a hot key on the fact side can be split by adaptive skew handling;
-* broadcasting only a side whose row count has been checked.
+* broadcasting only a side whose row count and byte size have been checked.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# A side is broadcast only when it has at most this many rows.
+# A side is broadcast only when it has at most this many rows and its values
+# take at most this many bytes.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
 
 
 def first_copy(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,15 +94,42 @@ def branch_frames(labelled: DataFrame, names: Sequence[str], label: str = "branc
     return {name: labelled.where(F.col(label) == name).drop(label) for name in names}
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool, int]:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
+# Bytes a value of each fixed-width type takes.
+_FIXED_BYTES = {
+    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.FloatType: 4, T.DateType: 4,
+    T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8, T.DecimalType: 16,
+}
+
+
+def _value_bytes(df: DataFrame) -> Column:
+    """Bytes a row's values take: fixed-width types by size, text and binary by length,
+    nested values by the length of their JSON text."""
+    sizes = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        fixed = _FIXED_BYTES.get(type(field.dataType))
+        if fixed is not None:
+            sizes.append(F.lit(fixed))
+        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        else:
+            sizes.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+    return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> tuple[DataFrame, bool, int]:
+    """Broadcast ``df`` only if it has at most ``max_rows`` rows and ``max_bytes`` of values.
 
     Returns the (possibly hinted) frame, whether it was hinted, and the number
-    of rows seen, capped at ``max_rows + 1``. Beyond the limit the frame is
+    of rows seen, capped at ``max_rows + 1``. The check reads at most
+    ``max_rows + 1`` rows in one aggregate. Beyond either limit the frame is
     returned unhinted and the planner falls back to a shuffled join.
     """
-    seen = df.limit(max_rows + 1).count()
-    small = seen <= max_rows
+    probe = df.limit(max_rows + 1).agg(F.count("*").alias("n"),
+                                       F.coalesce(F.sum(_value_bytes(df)), F.lit(0)).alias("b")).first()
+    seen, size = int(probe["n"]), int(probe["b"])
+    small = seen <= max_rows and size <= max_bytes
     return (F.broadcast(df) if small else df), small, seen
 
 

@@ -97,3 +97,20 @@ def test_bucket_pruning_reads_only_matching_buckets(spark, root):
         got = df.first()["amount"]
     assert re.search(r"SelectedBucketsCount: [12] out of 10", plan)
     assert got == pytest.approx(expected)
+
+
+def test_broadcast_only_behind_a_row_and_byte_check(spark):
+    from batchlens.operators.relational import checked_broadcast
+
+    # Made-up rows: 100 words of 1,000 bytes each.
+    words = spark.createDataFrame([("w" * 1000, i) for i in range(100)], "word STRING, score INT")
+    hinted, small, seen = checked_broadcast(words)
+    assert small and seen == 100 and "ResolvedHint (strategy=broadcast)" in hinted._jdf.queryExecution().analyzed().toString()
+    _, small, seen = checked_broadcast(words, max_rows=99)
+    assert not small and seen == 100
+    _, small, _ = checked_broadcast(words, max_bytes=100 * 1004 - 1)
+    assert not small
+    _, small, _ = checked_broadcast(words, max_bytes=100 * 1004)
+    assert small
+    _, small, seen = checked_broadcast(words.limit(0))
+    assert small and seen == 0
