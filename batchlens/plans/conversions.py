@@ -167,25 +167,27 @@ def source_lines(spark: SparkSession, src: str) -> DataFrame:
 def copy_text_files(spark: SparkSession, src: str, dst: str) -> str:
     """Copy every text file under ``src`` to a new folder ``dst``, line for line, order kept.
 
-    Each file becomes the folder ``path=<relative name>`` holding its lines in
-    numbered parts; concatenating the parts in name order gives the file.
-    Lines are range-partitioned on (file, split offset, position), which is
-    already file order, so the copy is a single pass and a very large file is
-    written by several tasks, each a contiguous run of its lines.
+    Each file becomes the folder ``path=<relative name>``; each read split of
+    the file becomes a sub-folder ``split=<byte offset, zero-padded>`` holding
+    that split's lines in order, so concatenating the split folders in name
+    order gives the file. Every line is written by the task that read it:
+    the copy needs no shuffle, and a very large file is written by as many
+    tasks as it has splits.
     """
     base = src.rstrip("/")
     rel = F.expr(f"substring(_metadata.file_path, instr(_metadata.file_path, '{base}') + {len(base)})")
-    lines = tagged_lines(spark, src, rel, [F.col("_metadata.file_block_start")])
-    order = ["path", "_o0", "pos"]
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.select("path", F.col("line").alias("value")).write.mode("errorifexists").partitionBy("path").text(dst)
+    split = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
+    lines = tagged_lines(spark, src, rel, [split])
+    ordered = lines.sortWithinPartitions("path", "_o0", "pos")
+    ordered.select("path", F.col("_o0").alias("split"), F.col("line").alias("value")) \
+        .write.mode("errorifexists").partitionBy("path", "split").text(dst)
     return dst
 
 
 def read_copied_lines(spark: SparkSession, dst: str) -> DataFrame:
     """(path, line_no, line) of a folder written by :func:`copy_text_files`."""
-    raw_order = [F.col("_metadata.file_name"), F.col("_metadata.file_block_start")]
-    tagged = (spark.read.schema("value STRING, path STRING").option("basePath", dst).text(dst)
+    raw_order = [F.col("split"), F.col("_metadata.file_name"), F.col("_metadata.file_block_start")]
+    tagged = (spark.read.schema("value STRING, path STRING, split STRING").option("basePath", dst).text(dst)
               .select(F.col("path"), *[c.alias(f"_o{i}") for i, c in enumerate(raw_order)],
                       F.monotonically_increasing_id().alias("pos"), F.col("value").alias("line")))
     return number_lines(tagged)

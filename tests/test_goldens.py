@@ -145,5 +145,8 @@ def test_copy_of_a_file_read_in_many_splits(spark, scratch):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    parts = [p for p in os.listdir(f"{scratch}/out/path=%2Fbig.txt") if p.startswith("part-")]
-    assert len(parts) > 1
+    # One folder per read split, each written by the task that read it.
+    splits = sorted(os.listdir(f"{scratch}/out/path=%2Fbig.txt"))
+    assert len(splits) > 10 and splits[0] == "split=" + "0" * 20
+    assert all(len([p for p in os.listdir(f"{scratch}/out/path=%2Fbig.txt/{s}") if p.startswith("part-")]) == 1
+               for s in splits)
