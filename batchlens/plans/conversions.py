@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchlens.functions.records import extract_fields
+from batchlens.operators.relational import checked_broadcast
 from batchlens.operators.retail import load_retail_lines
-from batchlens.session import fresh_database
+from batchlens.session import fresh_database, shared_dir
 from batchlens.sources import files, tables
 
 # Options of a tab-separated text table whose free text may hold tabs and
@@ -146,13 +147,18 @@ def number_lines(tagged: DataFrame) -> DataFrame:
 
     Lines are counted per split; a running sum over the splits of each file
     (a small table: one row per split) gives each split's first line number,
-    which is joined back to the lines.
+    which is joined back to the lines. That table is checkpointed to the
+    shared folder (so the lines are scanned once to build it and once to
+    number them) and broadcast once its size is checked, so the lines
+    themselves are never shuffled.
     """
     order = [c for c in tagged.columns if c.startswith("_o")]
     keys = ["path", *order]
     splits = tagged.groupBy(*keys).agg(F.count("*").alias("n"), F.min("pos").alias("first"))
     before = Window.partitionBy("path").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    starts = splits.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    shared_dir(tagged.sparkSession)
+    starts = splits.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0))).checkpoint()
+    starts, _, _ = checked_broadcast(starts)
     joined = tagged.join(starts, keys)
     return joined.select("path", (F.col("start") + F.col("pos") - F.col("first") + 1).alias("line_no"), "line")
 
