@@ -10,6 +10,9 @@ Exactness needs the de-duplication state to remember every key seen. Where a
 bound on how late a copy can arrive is known, ``dedupe_horizon`` keeps only
 keys younger than that (``dropDuplicatesWithinWatermark``), which bounds the
 state at the cost of counting a copy that arrives later than the horizon.
+The horizon is measured in arrival time (the camera's receipt time, or the
+modification time of the file that delivered a row), which only moves
+forward, so no row is ever discarded as late; only the memory of old keys is.
 """
 
 from __future__ import annotations
@@ -38,6 +41,17 @@ def _arrival_time() -> F.Column:
     return F.timestamp_micros(micros)
 
 
+def _dedupe_deliveries(stream: DataFrame, keys: list[str], horizon: str | None) -> DataFrame:
+    """Drop re-delivered rows of a file stream; with a horizon, measured in file arrival time.
+
+    A row's arrival time is the modification time of the file that delivered it.
+    """
+    if not horizon:
+        return stream.dropDuplicates(keys)
+    arrived = stream.withColumn("_arrived", F.col("_metadata.file_modification_time"))
+    return _dedupe(arrived, keys, "_arrived", horizon).drop("_arrived")
+
+
 def _post_time(col: str = "created_at") -> F.Column:
     return F.try_to_timestamp(F.substring(F.col(col), 5, 64), F.lit(POST_TIME_PATTERN))
 
@@ -92,9 +106,14 @@ def speed_offences_per_window(spark: SparkSession, src: str, sink: str, checkpoi
                        "readings BIGINT, offences BIGINT")
 
 
-def txn_stream_daily_sales(spark: SparkSession, src: str, sink: str, checkpoint: str) -> DataFrame:
-    """Sales and distinct transactions per (sale date, category); late rows still count."""
-    txns = file_stream(spark, src, TXN_SCHEMA).dropDuplicates(["txnno"])
+def txn_stream_daily_sales(spark: SparkSession, src: str, sink: str, checkpoint: str,
+                           dedupe_horizon: str | None = None) -> DataFrame:
+    """Sales and distinct transactions per (sale date, category); late rows still count.
+
+    ``dedupe_horizon`` bounds the de-duplication state by the arrival time of
+    the delivering file (see the module notes).
+    """
+    txns = _dedupe_deliveries(file_stream(spark, src, TXN_SCHEMA), ["txnno"], dedupe_horizon)
     daily = txns.groupBy(us_date("txndate").alias("sale_date"), "category").agg(
         F.sum("amount").alias("sales"), F.count("*").alias("n"))
     upsert_stream(daily, sink, checkpoint, ["sale_date", "category"])
@@ -102,9 +121,10 @@ def txn_stream_daily_sales(spark: SparkSession, src: str, sink: str, checkpoint:
                        "sale_date DATE, category STRING, sales DOUBLE, n BIGINT")
 
 
-def hashtag_counts_stream(spark: SparkSession, src: str, sink: str, checkpoint: str) -> DataFrame:
+def hashtag_counts_stream(spark: SparkSession, src: str, sink: str, checkpoint: str,
+                          dedupe_horizon: str | None = None) -> DataFrame:
     """Posts per (hour of posting, hashtag); a post counts once per tag."""
-    posts = file_stream(spark, src, TWEET_SCHEMA).dropDuplicates(["id"])
+    posts = _dedupe_deliveries(file_stream(spark, src, TWEET_SCHEMA), ["id"], dedupe_horizon)
     tags = posts.select(
         F.timestamp_seconds(F.floor(F.unix_seconds(_post_time()) / 3600) * 3600).alias("hour"),
         F.explode(hashtags("text")).alias("hashtag"))
@@ -113,9 +133,10 @@ def hashtag_counts_stream(spark: SparkSession, src: str, sink: str, checkpoint:
     return latest_rows(spark, sink, ["hour", "hashtag"], "hour TIMESTAMP, hashtag STRING, n BIGINT")
 
 
-def tweets_stream_ingest(spark: SparkSession, src: str, table_path: str, checkpoint: str) -> DataFrame:
+def tweets_stream_ingest(spark: SparkSession, src: str, table_path: str, checkpoint: str,
+                         dedupe_horizon: str | None = None) -> DataFrame:
     """Append each post id once to a Parquet table (the file sink commits exactly once)."""
-    posts = file_stream(spark, src, TWEET_SCHEMA).dropDuplicates(["id"])
+    posts = _dedupe_deliveries(file_stream(spark, src, TWEET_SCHEMA), ["id"], dedupe_horizon)
     run_available(posts.writeStream.outputMode("append").format("parquet").option("path", table_path),
                   checkpoint)
     return read_parquet_or_empty(spark, table_path, TWEET_SCHEMA)

@@ -114,3 +114,22 @@ def test_snapshots_bound_what_readers_scan(spark, scratch):
     # Readers start at the latest snapshot: older folders are pruned from the scan.
     plan = got._jdf.queryExecution().sparkPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*\(epoch#\d+L >= 3\)", plan), plan
+
+
+def test_bounded_de_duplication_by_file_arrival(spark, scratch):
+    def txns(rows):
+        return spark.createDataFrame([(t, d, 1, a, c, "p", "x", "s", "cash") for t, d, a, c in rows], TXN_SCHEMA)
+    a = txns([(1, "01-02-2011", 10.0, "Golf"), (2, "01-02-2011", 5.0, "Golf")])
+    b = txns([(2, "01-02-2011", 5.0, "Golf"), (3, "12-30-2010", 1.5, "Yoga")])
+    got = _run_twice(a, b, f"{scratch}/sales", lambda s, k, c: reports.txn_stream_daily_sales(
+        spark, s, k, c, dedupe_horizon="1 hour"))
+    assert bag(got.collect()) == bag([(dt.date(2011, 1, 2), "Golf", 15.0, 2), (dt.date(2010, 12, 30), "Yoga", 1.5, 1)])
+    posts_a = _posts(spark, [("1", "Fri Sep 01 04:55:41 +0000 2017", "#x"), ("2", "Fri Sep 01 04:05:00 +0000 2017", "y")])
+    posts_b = _posts(spark, [("1", "Fri Sep 01 04:55:41 +0000 2017", "#x"), ("3", "Fri Sep 01 05:00:00 +0000 2017", "#x")])
+    table = _run_twice(posts_a, posts_b, f"{scratch}/ingest", lambda s, k, c: reports.tweets_stream_ingest(
+        spark, s, k, c, dedupe_horizon="1 hour"))
+    assert sorted(r["id"] for r in table.collect()) == ["1", "2", "3"]
+    tags = _run_twice(posts_a, posts_b, f"{scratch}/tags", lambda s, k, c: reports.hashtag_counts_stream(
+        spark, s, k, c, dedupe_horizon="1 hour"))
+    assert {(r["hour"].replace(tzinfo=None).hour, r["hashtag"]): r["n"] for r in tags.collect()} == \
+        {(4, "#x"): 1, (5, "#x"): 1}
