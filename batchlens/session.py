@@ -26,20 +26,26 @@ RECOMMENDED_CONF = {
 }
 
 
-def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20,
+                   shuffle_fraction: float = 0.25, max_shuffle_partitions: int = 50_000) -> dict[str, str]:
     """Shuffle and split sizes for a run over ``input_bytes`` on ``cores`` task slots.
 
-    Scan splits and shuffle partitions aim at ``target_partition_bytes`` each
-    (small enough to aggregate and sort in executor memory, large enough to
-    keep task overhead low); the shuffle partition count is at least a few
-    waves of the cluster so adaptive execution has room to coalesce. Skewed
-    partitions above four times the target are split by adaptive execution.
+    Scan splits aim at ``target_partition_bytes`` each. Shuffles carry far
+    less than the input (columns are pruned and aggregates combine map-side),
+    so shuffle partitions are sized for ``shuffle_fraction`` of the input at
+    the same target size, at least a few waves of the cluster and at most
+    ``max_shuffle_partitions``: every reducer fetches a block from every map
+    task, so the number of shuffle blocks grows with maps x reducers and is
+    kept in check. Adaptive execution then coalesces small partitions to the
+    target size and splits partitions above four times it (skewed keys).
     """
-    partitions = max(cores * 3, -(-input_bytes // target_partition_bytes))
+    wanted = -(-int(input_bytes * shuffle_fraction) // target_partition_bytes)
+    partitions = max(cores * 3, min(wanted, max_shuffle_partitions))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",

@@ -355,7 +355,9 @@ def test_scale_settings():
     from batchlens.session import scale_settings
 
     big = scale_settings(100 * 10**12, 8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == -(-100 * 10**12 // (256 << 20))
+    assert big["spark.sql.shuffle.partitions"] == "50000"  # capped: maps x reducers stays bounded
+    mid = scale_settings(10 * 10**12, 1000)
+    assert int(mid["spark.sql.shuffle.partitions"]) == -(-25 * 10**11 // (256 << 20))
     small = scale_settings(10**6, 8)
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(big["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"]) == 4 * (256 << 20)
