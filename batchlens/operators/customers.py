@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchlens.functions.records import printf_record
 from batchlens.functions.scalar import age_level, share_pct, text_month
 from batchlens.operators.relational import (identical_copies_removed, join_master, split_rows, top_n,
                                              top_n_per_group)
@@ -90,6 +91,16 @@ def customer_txn_summary(txns: DataFrame, custs: DataFrame) -> DataFrame:
     )
 
 
+# One text record per customer: number, first name (NULL as \N), transactions, total.
+SUMMARY_RECORD = "%d\t%s\t%d\t%f"
+
+
+def summary_records(summary: DataFrame) -> DataFrame:
+    """``line``: each row of :func:`customer_txn_summary` as a tab-separated text record."""
+    record = printf_record(SUMMARY_RECORD, "custno", F.coalesce("firstname", F.lit("\\N")), "n", "total")
+    return summary.select(record.alias("line"))
+
+
 def sales_share_by_payment(txns: DataFrame) -> DataFrame:
     """Sales per payment mode and its share of all sales, both to 2 places.
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.datasets import read_table
-from batchlens.functions.records import printf_record
 from batchlens.operators import customers as ops
 from batchlens.operators.relational import count_rows, union_all
 from batchlens.session import fresh_database, fresh_dir
@@ -126,20 +125,14 @@ FROM s FULL JOIN custs c ON s.custno = c.custno
 """
 
 
-# One text record per customer: number, first name (NULL as \N), transactions, total.
-SUMMARY_RECORD = "%d\t%s\t%d\t%f"
-
-
 def customer_txn_summary_lines(spark: SparkSession, root: str) -> DataFrame:
     """The per-customer summary delivered as tab-separated text records.
 
     Rendered in the JVM with a printf-style format (the total with six
     decimals), written as text lines to a fresh folder and read back.
     """
-    summary = ops.customer_txn_summary(*_tc(spark, root))
-    record = printf_record(SUMMARY_RECORD, "custno", F.coalesce("firstname", F.lit("\\N")), "n", "total")
-    out = write_text_lines(summary.select(record.alias("line")), fresh_dir(spark, "customer_summary_lines"))
-    return read_text_lines(spark, out)
+    lines = ops.summary_records(ops.customer_txn_summary(*_tc(spark, root)))
+    return read_text_lines(spark, write_text_lines(lines, fresh_dir(spark, "customer_summary_lines")))
 
 
 CUSTOMER_TXN_SUMMARY_LINES_SQL = f"""

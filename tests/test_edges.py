@@ -96,6 +96,11 @@ def test_unknown_buyer_idle_customer_and_null_profession(spark):
     assert spend == {"Pilot": 5.0, None: 7.0, "Chef": 0.0, "unknown": 101.0}
     summary = bag(customers.customer_txn_summary(txns, custs).collect())
     assert summary == [(1, "Ann", 2, 5.0), (2, "Bob", 1, 7.0), (3, "Cid", 0, 0.0), (9, "", 1, 100.0)]
+    nameless = custs.unionByName(spark.createDataFrame([(4, None, "D", 30, "Chef")], CUST_SCHEMA))
+    records = sorted(r["line"] for r in customers.summary_records(
+        customers.customer_txn_summary(txns, nameless)).collect())
+    assert records == ["1\tAnn\t2\t5.000000", "2\tBob\t1\t7.000000", "3\tCid\t0\t0.000000",
+                       "4\t\\N\t0\t0.000000", "9\t\t1\t100.000000"]
     named = bag(customers.top_buyers_named(txns, custs, n=2).collect())
     assert named == [(2, 7.0, "Bob"), (9, 100.0, None)]
     top = customers.top_customers(txns, custs, n=10).collect()
