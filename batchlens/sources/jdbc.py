@@ -1,9 +1,11 @@
 """Database import over JDBC.
 
-Each function takes a connection URL and a dict of connection properties
+Each reader takes a connection URL and a dict of connection properties
 (user, password, driver) supplied by the caller; no credential is stored
 here. Filters, column lists and free-form queries are pushed to the source
-database, which evaluates them before any row is transferred.
+database, which evaluates them before any row is transferred. Discovering
+and copying whole schemas goes through a registered catalog instead, so it
+works the same for a JDBC catalog and for a database of Spark's own catalog.
 """
 
 from __future__ import annotations
@@ -101,8 +103,8 @@ def import_as_format(spark: SparkSession, url: str, table: str, target: str, fmt
 
 
 def list_tables(spark: SparkSession, catalog: str, namespace: str) -> list[str]:
-    """Table names of one schema, via a JDBC catalog registered as ``catalog``."""
-    return [r["tableName"] for r in spark.sql(f"SHOW TABLES IN {catalog}.{namespace}").collect()]
+    """Table names of one namespace of a catalog (a JDBC catalog or Spark's own)."""
+    return [r["tableName"] for r in spark.sql(f"SHOW TABLES IN `{catalog}`.`{namespace}`").collect()]
 
 
 def import_to_table(spark: SparkSession, df: DataFrame, table: str, create_only: bool) -> str:
@@ -111,21 +113,22 @@ def import_to_table(spark: SparkSession, df: DataFrame, table: str, create_only:
     return table
 
 
-def import_all_tables(spark: SparkSession, catalog: str, namespace: str, url: str, props: dict,
-                      root: str) -> DataFrame:
-    """Import every table of a source schema into its own folder under ``root``.
+def import_all_tables(spark: SparkSession, catalog: str, namespace: str, root: str) -> DataFrame:
+    """Copy every table of ``catalog.namespace`` into its own folder under ``root``.
 
-    Tables are discovered through a JDBC catalog registered as ``catalog``
-    (``spark.sql.catalog.<name>`` set to Spark's JDBC table catalog). Returns
-    one row per table: its lower-case name and the rows written.
+    Tables are discovered and read through the catalog, so the source may be
+    a database registered as a JDBC catalog (``spark.sql.catalog.<name>`` set
+    to Spark's JDBC table catalog, with its URL and credentials) or a
+    database of Spark's own catalog. Each copy is a distributed write; only
+    table names pass through the driver. Returns one row per table: its
+    lower-case name and the rows written, counted from the copy.
     """
-    written = []
+    counts = []
     for name in list_tables(spark, catalog, namespace):
         path = f"{root.rstrip('/')}/{name.lower()}"
-        import_keyless(spark, url, f"{namespace}.{name}", props).write.mode("errorifexists").parquet(path)
-        written.append((name.lower(), path))
-    counts = [spark.read.parquet(p).agg(F.count("*").alias("rows"))
-              .select(F.lit(n).alias("table_name"), "rows") for n, p in written]
+        spark.table(f"`{catalog}`.`{namespace}`.`{name}`").write.mode("errorifexists").parquet(path)
+        counts.append(spark.read.parquet(path).agg(F.count("*").alias("rows"))
+                      .select(F.lit(name.lower()).alias("table_name"), "rows"))
     if not counts:
         return spark.createDataFrame([], "table_name STRING, rows BIGINT")
     out = counts[0]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from batchlens.datasets import read_table
 from batchlens.sources.incremental import append_new_rows, incremental_window
-from batchlens.sources.jdbc import key_range_predicates
+from batchlens.session import fresh_database
+from batchlens.sources.jdbc import import_all_tables, key_range_predicates
 
 
 @pytest.mark.parametrize("lo,hi,n", [(1, 9, 4), (1, 9, 1), (5, 5, 3), (-10, 1000, 7), (1, 3, 10)])
@@ -62,3 +63,19 @@ def test_incremental_copy_of_an_empty_source(spark, scratch):
     empty = spark.createDataFrame([], "student_id BIGINT, name STRING")
     assert append_new_rows(empty, "student_id", 7, f"{scratch}/copy") == (None, 7)
     assert not os.path.exists(f"{scratch}/copy")
+
+
+def test_every_table_of_a_catalog_database_is_copied(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.01")
+    db = fresh_database(spark, "source_schema")
+    sources = {"student_master": "student_master", "fy_results": "fy_results", "TopTen": "custs"}
+    for name, table in sources.items():
+        read_table(spark, root, table).write.saveAsTable(f"`{db}`.`{name}`")
+    got = dict(import_all_tables(spark, "spark_catalog", db, f"{scratch}/copies").collect())
+    expected = {name.lower(): read_table(spark, root, t).count() for name, t in sources.items()}
+    assert got == expected
+    assert sorted(os.listdir(f"{scratch}/copies")) == sorted(expected)
+    copied = spark.read.parquet(f"{scratch}/copies/topten")
+    assert copied.exceptAll(read_table(spark, root, "custs")).count() == 0
+    empty = fresh_database(spark, "empty_schema")
+    assert import_all_tables(spark, "spark_catalog", empty, f"{scratch}/none").count() == 0
