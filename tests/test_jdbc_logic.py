@@ -79,3 +79,17 @@ def test_every_table_of_a_catalog_database_is_copied(spark, data_root, scratch):
     assert copied.exceptAll(read_table(spark, root, "custs")).count() == 0
     empty = fresh_database(spark, "empty_schema")
     assert import_all_tables(spark, "spark_catalog", empty, f"{scratch}/none").count() == 0
+
+
+def test_import_into_a_managed_table_create_only_or_append(spark, data_root):
+    from batchlens.sources.jdbc import import_to_table
+
+    results = read_table(spark, os.path.join(data_root, "sf0.01"), "fy_results")
+    n = results.count()
+    table = f"`{fresh_database(spark, 'imports')}`.`fy_results`"
+    import_to_table(spark, results, table, create_only=True)
+    with pytest.raises(Exception):
+        import_to_table(spark, results, table, create_only=True)
+    assert spark.table(table).count() == n
+    import_to_table(spark, results, table, create_only=False)
+    assert spark.table(table).count() == 2 * n
