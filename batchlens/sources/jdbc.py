@@ -1,16 +1,20 @@
-"""Database import over JDBC.
-
-Each reader takes a connection URL and a dict of connection properties
-(user, password, driver) supplied by the caller; no credential is stored
-here. Filters, column lists and free-form queries are pushed to the source
-database, which evaluates them before any row is transferred. Discovering
-and copying whole schemas goes through a registered catalog instead, so it
-works the same for a JDBC catalog and for a database of Spark's own catalog.
+"""Database import: copy tables of a source database into files and tables.
+
+A *source* is either a :class:`JdbcTable` (connection URL, table and the
+connection properties - user, password, driver - supplied by the caller; no
+credential is stored here) or the name of a catalog table. Through Spark's
+JDBC table catalog (``spark.sql.catalog.<name>`` set to its class, with the
+URL and credentials) a database table is a catalog table too, and the same
+functions then also work on any table of Spark's own catalog. Either way,
+filters and column lists are pushed to the source, which evaluates them
+before any row is transferred. Reading a key in parallel ranges and running
+a free-form query need a JDBC connection.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +23,26 @@ from batchlens.sources.files import write_avro, write_delimited, write_sequencef
 from batchlens.sources.incremental import append_new_rows
 
 
-def key_bounds(spark: SparkSession, url: str, table: str, key: str, props: dict) -> tuple[int | None, int | None]:
+@dataclass(frozen=True)
+class JdbcTable:
+    """A table of a source database reached over JDBC."""
+
+    url: str
+    table: str
+    props: dict = field(default_factory=dict)
+
+
+def read_source(spark: SparkSession, source: JdbcTable | str) -> DataFrame:
+    """All rows of a source, read lazily (nothing is transferred until an action)."""
+    if isinstance(source, JdbcTable):
+        return spark.read.jdbc(source.url, source.table, properties=source.props)
+    return spark.table(source)
+
+
+def key_bounds(spark: SparkSession, source: JdbcTable, key: str) -> tuple[int | None, int | None]:
     """Minimum and maximum of the key, computed by the database."""
-    q = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds"
-    row = spark.read.jdbc(url, q, properties=props).first()
+    q = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {source.table}) bounds"
+    row = spark.read.jdbc(source.url, q, properties=source.props).first()
     return (row["lo"], row["hi"]) if row else (None, None)
 
 
@@ -43,28 +63,28 @@ def key_range_predicates(key: str, lo: int, hi: int, n: int) -> list[str]:
     return clauses
 
 
-def import_parallel(spark: SparkSession, url: str, table: str, key: str, n: int, props: dict) -> DataFrame:
-    """Read a keyed table in n parallel ranges of its primary key (one query per range)."""
-    lo, hi = key_bounds(spark, url, table, key, props)
+def import_parallel(spark: SparkSession, source: JdbcTable, key: str, n: int) -> DataFrame:
+    """Read a keyed table in n parallel ranges of its key (one query per range)."""
+    lo, hi = key_bounds(spark, source, key)
     if lo is None:
-        return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, predicates=key_range_predicates(key, int(lo), int(hi), n),
-                           properties=props)
+        return read_source(spark, source)
+    return spark.read.jdbc(source.url, source.table, predicates=key_range_predicates(key, int(lo), int(hi), n),
+                           properties=source.props)
 
 
-def import_keyless(spark: SparkSession, url: str, table: str, props: dict) -> DataFrame:
-    """A table with no key is read by a single query."""
-    return spark.read.jdbc(url, table, properties=props)
+def import_keyless(spark: SparkSession, source: JdbcTable | str) -> DataFrame:
+    """A table with no key to split on: over JDBC it is read by a single query."""
+    return read_source(spark, source)
 
 
-def import_where(spark: SparkSession, url: str, table: str, predicate, props: dict) -> DataFrame:
-    """Only matching rows; the predicate is pushed down to the database."""
-    return spark.read.jdbc(url, table, properties=props).where(predicate)
+def import_where(spark: SparkSession, source: JdbcTable | str, predicate) -> DataFrame:
+    """Only matching rows; the predicate is pushed down to the source."""
+    return read_source(spark, source).where(predicate)
 
 
-def import_columns(spark: SparkSession, url: str, table: str, columns: Sequence[str], props: dict) -> DataFrame:
-    """Only the named columns; the projection is pushed down to the database."""
-    return spark.read.jdbc(url, table, properties=props).select(*columns)
+def import_columns(spark: SparkSession, source: JdbcTable | str, columns: Sequence[str]) -> DataFrame:
+    """Only the named columns; the projection is pushed down to the source."""
+    return read_source(spark, source).select(*columns)
 
 
 def import_query(spark: SparkSession, url: str, sql: str, props: dict) -> DataFrame:
@@ -72,29 +92,32 @@ def import_query(spark: SparkSession, url: str, sql: str, props: dict) -> DataFr
     return spark.read.format("jdbc").option("url", url).option("query", sql).options(**props).load()
 
 
-def import_incremental(spark: SparkSession, url: str, table: str, check_col: str, last_value,
-                       target: str, props: dict) -> tuple[DataFrame | None, object]:
+def import_incremental(spark: SparkSession, source: JdbcTable | str, check_col: str, last_value,
+                       target: str) -> tuple[DataFrame | None, object]:
     """Append rows with ``last_value < check_col <= H`` to ``target``; return them and the next last value.
 
-    H is computed by the database once before the import, so rows arriving
-    during the import wait for the next run; the range filter is pushed to
-    the database. The next last value is H, or ``last_value`` when nothing is
-    new, and it is returned only after the write has succeeded.
+    H is read once before the import (computed by the database for a JDBC
+    source), so rows arriving during the import wait for the next run; the
+    range filter is pushed to the source. The next last value is H, or
+    ``last_value`` when nothing is new, and it is returned only after the
+    write has succeeded.
     """
-    _, hi = key_bounds(spark, url, table, check_col, props)
-    if hi is None:
-        return None, last_value
-    return append_new_rows(spark.read.jdbc(url, table, properties=props), check_col, last_value, target, hi=hi)
+    if isinstance(source, JdbcTable):
+        _, hi = key_bounds(spark, source, check_col)
+        if hi is None:
+            return None, last_value
+        return append_new_rows(read_source(spark, source), check_col, last_value, target, hi=hi)
+    return append_new_rows(read_source(spark, source), check_col, last_value, target)
 
 
-def import_compressed(spark: SparkSession, url: str, table: str, target: str, props: dict) -> str:
+def import_compressed(spark: SparkSession, source: JdbcTable | str, target: str) -> str:
     """The table as gzip-compressed delimited text."""
-    return write_delimited(import_keyless(spark, url, table, props), target, compression="gzip")
+    return write_delimited(import_keyless(spark, source), target, compression="gzip")
 
 
-def import_as_format(spark: SparkSession, url: str, table: str, target: str, fmt: str, props: dict) -> str:
+def import_as_format(spark: SparkSession, source: JdbcTable | str, target: str, fmt: str) -> str:
     """The table straight into Avro or SequenceFile."""
-    df = import_keyless(spark, url, table, props)
+    df = import_keyless(spark, source)
     if fmt == "avro":
         return write_avro(df, target)
     if fmt == "sequencefile":

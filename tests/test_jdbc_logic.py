@@ -1,4 +1,5 @@
-"""Import logic that needs no database: key ranges and incremental copies of a growing table."""
+"""Import logic that needs no database: key ranges, incremental copies of a growing table, and
+imports whose source is a table of Spark's own catalog (where a JDBC catalog would put a database table)."""
 
 import os
 
@@ -93,3 +94,45 @@ def test_import_into_a_managed_table_create_only_or_append(spark, data_root):
     assert spark.table(table).count() == n
     import_to_table(spark, results, table, create_only=False)
     assert spark.table(table).count() == 2 * n
+
+
+@pytest.fixture()
+def student_table(spark, data_root):
+    """student_master as a table of Spark's own catalog, standing where a database table would."""
+    students = read_table(spark, os.path.join(data_root, "sf0.01"), "student_master")
+    table = f"`{fresh_database(spark, 'school')}`.`student_master`"
+    students.write.saveAsTable(table)
+    return table, students
+
+
+def test_imports_from_a_catalog_table(spark, student_table, scratch):
+    from batchlens.datasets import STUDENT_SCHEMA
+    from batchlens.sources import files
+    from batchlens.sources.jdbc import (import_as_format, import_columns, import_compressed, import_keyless,
+                                        import_where)
+
+    table, students = student_table
+    assert import_keyless(spark, table).exceptAll(students).count() == 0
+    picked = import_where(spark, table, F.col("student_id").isin(1, 3, -5))
+    assert sorted(r["student_id"] for r in picked.collect()) == [1, 3]
+    assert "PushedFilters: [In(student_id" in picked._jdf.queryExecution().executedPlan().toString()
+    two = import_columns(spark, table, ["student_id", "name"])
+    assert two.columns == ["student_id", "name"] and two.count() == students.count()
+    gz = import_compressed(spark, table, f"{scratch}/gz")
+    assert any(name.endswith(".gz") for name in os.listdir(gz))
+    assert files.read_delimited(spark, gz, STUDENT_SCHEMA).exceptAll(students).count() == 0
+    avro = import_as_format(spark, table, f"{scratch}/avro", "avro")
+    assert files.read_avro(spark, avro).exceptAll(students).count() == 0
+    with pytest.raises(ValueError):
+        import_as_format(spark, table, f"{scratch}/x", "xml")
+
+
+def test_incremental_import_from_a_catalog_table(spark, student_table, scratch):
+    from batchlens.sources.jdbc import import_incremental
+
+    table, students = student_table
+    top = max(r["student_id"] for r in students.select("student_id").collect())
+    appended, last = import_incremental(spark, table, "student_id", top - 3, f"{scratch}/inc")
+    assert last == top and sorted(r["student_id"] for r in appended.collect()) == \
+        sorted(r["student_id"] for r in students.where(F.col("student_id") > top - 3).collect())
+    assert import_incremental(spark, table, "student_id", last, f"{scratch}/inc") == (None, last)
