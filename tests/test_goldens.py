@@ -150,3 +150,28 @@ def test_copy_of_a_file_read_in_many_splits(spark, scratch):
     assert len(splits) > 10 and splits[0] == "split=" + "0" * 20
     assert all(len([p for p in os.listdir(f"{scratch}/out/path=%2Fbig.txt/{s}") if p.startswith("part-")]) == 1
                for s in splits)
+
+
+# The nine sample students and two final-year results of a classic import exercise.
+STUDENTS = [(1, "Sanjay", "Bangalore"), (2, "Rajiv", "Delhi"), (3, "Rajesh", "Chennai"), (4, "Sandeep", "Delhi"),
+            (5, "New", "New Place"), (6, "great", "New Place"), (7, "dfgfd", "fgh"), (8, "gft", "New Place"),
+            (9, "jai", "New ground")]
+RESULTS = [(1, 1, 81.9), (2, 2, 78.9)]
+
+
+def test_student_imports(spark, scratch):
+    from batchlens.datasets import RESULT_SCHEMA, STUDENT_SCHEMA
+    from batchlens.operators.students import student_results
+    from batchlens.session import fresh_database
+    from batchlens.sources.jdbc import import_incremental, import_where
+
+    db = fresh_database(spark, "college")
+    spark.createDataFrame(STUDENTS, STUDENT_SCHEMA).write.saveAsTable(f"`{db}`.`student_master`")
+    table = f"`{db}`.`student_master`"
+    picked = import_where(spark, table, "student_id = 1 OR student_id = 3")
+    assert bag(picked.collect()) == [(1, "Sanjay", "Bangalore"), (3, "Rajesh", "Chennai")]
+    joined = student_results(spark.table(table), spark.createDataFrame(RESULTS, RESULT_SCHEMA))
+    assert bag(joined.select("student_id", "name", "address", "result").collect()) == \
+        [(1, "Sanjay", "Bangalore", 81.9), (2, "Rajiv", "Delhi", 78.9)]
+    appended, last = import_incremental(spark, table, "student_id", 8, f"{scratch}/student_master_data")
+    assert appended.collect() == [(9, "jai", "New ground")] and last == 9
