@@ -54,3 +54,18 @@ def test_hot_customer_is_pre_aggregated(skewed):
     assert "partial_count" in plan or "partial_sum" in plan
     hot = spend.where(F.col("custno") == 1).first()
     assert hot["n"] == 10000 and hot["spend"] == sum(float(i % 50) for i in range(0, 30000, 3))
+
+
+def test_a_transaction_delivered_ten_thousand_times_is_collapsed_map_side(spark):
+    # Made-up feed: one transaction delivered 10,000 times among 20,000 ordinary rows.
+    rows = [(7, "01-01-2011", 1, 9.5, "Golf", "p", "c", "S", "cash")] * 10000 + \
+        [(i, "01-01-2011", 2 + i % 50, 1.0, "Golf", "p", "c", "S", "cash") for i in range(100, 20100)]
+    txns = spark.createDataFrame(rows, TXN_SCHEMA).repartition(8)
+    spend = customers.spend_per_customer(txns)
+    plan = plan_text(spend)
+    # The de-duplication aggregates before its shuffle, so each task sends the copy once.
+    first_agg = plan.rindex("HashAggregate(keys=[txnno")
+    assert "Exchange hashpartitioning(txnno" in plan[:first_agg]
+    hot = spend.where(F.col("custno") == 1).first()
+    assert (hot["n"], hot["spend"]) == (1, 9.5)
+    assert spend.agg(F.sum("n")).first()[0] == 20001
