@@ -2,10 +2,13 @@
 
     python -m batchlens --list
     python -m batchlens top_customers hdfs:///feeds [--out hdfs:///reports/top] [--show 20]
+                        [--input-bytes 100000000000000 --cores 8000]
 
 Jobs are the functions of ``batchlens.plans`` that take ``(spark, root)``.
 With ``--out`` the result is written there as Parquet (the folder must not
-exist yet); otherwise the first rows are printed.
+exist yet); otherwise the first rows are printed. ``--input-bytes`` sizes
+scan splits and shuffle partitions for that much input on ``--cores`` task
+slots (default: the session's default parallelism).
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--input-bytes", type=int, help="input size to size splits and shuffles for")
+    parser.add_argument("--cores", type=int, help="task slots of the cluster (with --input-bytes)")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
@@ -46,9 +51,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in registry or not args.root:
         parser.error(f"unknown job {args.job!r} or missing root; use --list")
-    from batchlens.session import build_session
+    from batchlens.session import apply_settings, build_session, scale_settings
 
     spark = build_session()
+    if args.input_bytes:
+        cores = args.cores or spark.sparkContext.defaultParallelism
+        apply_settings(spark, scale_settings(args.input_bytes, cores))
     result = registry[args.job](spark, args.root)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -375,3 +375,21 @@ def test_command_line_lists_jobs(capsys):
     assert {"top_customers", "word_count_lower", "partition_txns_by_category"} <= set(registry)
     main(["--list"])
     assert "top_customers" in capsys.readouterr().out.split()
+
+
+def test_command_line_runs_a_job_sized_for_its_input(spark, data_root, scratch):
+    from batchlens.__main__ import main
+    from batchlens.session import scale_settings
+
+    before = {k: spark.conf.get(k, None) for k in scale_settings(1, 1)}
+    try:
+        main(["count_by_profession", os.path.join(data_root, "sf0.001"), "--out", f"{scratch}/out",
+              "--input-bytes", str(10 * 10**12), "--cores", "100"])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(-(-25 * 10**11 // (256 << 20)))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert spark.read.parquet(f"{scratch}/out").count() > 0
