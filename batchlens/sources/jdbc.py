@@ -7,8 +7,7 @@ JDBC table catalog (``spark.sql.catalog.<name>`` set to its class, with the
 URL and credentials) a database table is a catalog table too, and the same
 functions then also work on any table of Spark's own catalog. Either way,
 filters and column lists are pushed to the source, which evaluates them
-before any row is transferred. Reading a key in parallel ranges and running
-a free-form query need a JDBC connection.
+before any row is transferred. A free-form query needs a JDBC connection.
 """
 
 from __future__ import annotations
@@ -63,8 +62,16 @@ def key_range_predicates(key: str, lo: int, hi: int, n: int) -> list[str]:
     return clauses
 
 
-def import_parallel(spark: SparkSession, source: JdbcTable, key: str, n: int) -> DataFrame:
-    """Read a keyed table in n parallel ranges of its key (one query per range)."""
+def import_parallel(spark: SparkSession, source: JdbcTable | str, key: str, n: int) -> DataFrame:
+    """A keyed table as n partitions holding consecutive ranges of its key.
+
+    Over JDBC each range is its own query, run in parallel by the database.
+    A catalog table is already read in parallel file splits; its rows are
+    range-partitioned on the key (one shuffle), so written out each part
+    again holds one key range.
+    """
+    if not isinstance(source, JdbcTable):
+        return read_source(spark, source).repartitionByRange(n, F.col(key))
     lo, hi = key_bounds(spark, source, key)
     if lo is None:
         return read_source(spark, source)

@@ -136,3 +136,18 @@ def test_incremental_import_from_a_catalog_table(spark, student_table, scratch):
     assert last == top and sorted(r["student_id"] for r in appended.collect()) == \
         sorted(r["student_id"] for r in students.where(F.col("student_id") > top - 3).collect())
     assert import_incremental(spark, table, "student_id", last, f"{scratch}/inc") == (None, last)
+
+
+@pytest.mark.parametrize("n", [1, 4, 7])
+def test_parallel_import_of_a_catalog_table_splits_on_key_ranges(spark, student_table, scratch, n):
+    from batchlens.sources.jdbc import import_parallel
+
+    table, students = student_table
+    out = f"{scratch}/parts-{n}"
+    import_parallel(spark, table, "student_id", n).write.parquet(out)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    assert len(parts) == n
+    ranges = [spark.read.parquet(f"{out}/{p}").agg(F.min("student_id"), F.max("student_id")).first() for p in parts]
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))  # disjoint, ascending
+    copied = spark.read.parquet(out)
+    assert copied.count() == students.count() and copied.exceptAll(students).count() == 0
