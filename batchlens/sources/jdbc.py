@@ -7,7 +7,7 @@ JDBC table catalog (``spark.sql.catalog.<name>`` set to its class, with the
 URL and credentials) a database table is a catalog table too, and the same
 functions then also work on any table of Spark's own catalog. Either way,
 filters and column lists are pushed to the source, which evaluates them
-before any row is transferred. A free-form query needs a JDBC connection.
+before any row is transferred.
 """
 
 from __future__ import annotations
@@ -94,9 +94,15 @@ def import_columns(spark: SparkSession, source: JdbcTable | str, columns: Sequen
     return read_source(spark, source).select(*columns)
 
 
-def import_query(spark: SparkSession, url: str, sql: str, props: dict) -> DataFrame:
-    """The result of a free-form query (e.g. a join) run by the database."""
-    return spark.read.format("jdbc").option("url", url).option("query", sql).options(**props).load()
+def import_query(spark: SparkSession, sql: str, url: str | None = None, props: dict | None = None) -> DataFrame:
+    """The result of a free-form query (e.g. a join).
+
+    With ``url`` the query is sent to that database, which runs it; without,
+    it is Spark SQL over catalog tables and Spark runs it.
+    """
+    if url is None:
+        return spark.sql(sql)
+    return spark.read.format("jdbc").option("url", url).option("query", sql).options(**(props or {})).load()
 
 
 def import_incremental(spark: SparkSession, source: JdbcTable | str, check_col: str, last_value,

@@ -163,15 +163,19 @@ def test_student_imports(spark, scratch):
     from batchlens.datasets import RESULT_SCHEMA, STUDENT_SCHEMA
     from batchlens.operators.students import student_results
     from batchlens.session import fresh_database
-    from batchlens.sources.jdbc import import_incremental, import_where
+    from batchlens.sources.jdbc import import_incremental, import_query, import_where
 
     db = fresh_database(spark, "college")
     spark.createDataFrame(STUDENTS, STUDENT_SCHEMA).write.saveAsTable(f"`{db}`.`student_master`")
     table = f"`{db}`.`student_master`"
     picked = import_where(spark, table, "student_id = 1 OR student_id = 3")
     assert bag(picked.collect()) == [(1, "Sanjay", "Bangalore"), (3, "Rajesh", "Chennai")]
-    joined = student_results(spark.table(table), spark.createDataFrame(RESULTS, RESULT_SCHEMA))
-    assert bag(joined.select("student_id", "name", "address", "result").collect()) == \
-        [(1, "Sanjay", "Bangalore", 81.9), (2, "Rajiv", "Delhi", 78.9)]
+    spark.createDataFrame(RESULTS, RESULT_SCHEMA).write.saveAsTable(f"`{db}`.`fy`")
+    joined = student_results(spark.table(table), spark.table(f"`{db}`.`fy`"))
+    expected = [(1, "Sanjay", "Bangalore", 81.9), (2, "Rajiv", "Delhi", 78.9)]
+    assert bag(joined.select("student_id", "name", "address", "result").collect()) == expected
+    queried = import_query(spark, f"SELECT s.student_id, s.name, s.address, r.result FROM {table} s "
+                                  f"JOIN `{db}`.`fy` r ON s.student_id = r.student_id")
+    assert bag(queried.collect()) == expected
     appended, last = import_incremental(spark, table, "student_id", 8, f"{scratch}/student_master_data")
     assert appended.collect() == [(9, "jai", "New ground")] and last == 9
