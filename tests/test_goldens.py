@@ -13,7 +13,7 @@ from batchlens.functions.udf import register_to_upper, register_userdate
 from batchlens.operators import customers, relational, text
 from batchlens.plans import conversions
 from batchlens.sources import files
-from helpers import bag
+from helpers import bag, plan_text
 
 LINES = ["learning Hadoop", "welcome to hadoop", "bigdata with hadoop"]
 
@@ -140,6 +140,8 @@ def test_copy_of_a_file_read_in_many_splits(spark, scratch):
         assert spark.read.text(src).rdd.getNumPartitions() > 10
         dst = conversions.copy_text_files(spark, src, f"{scratch}/out")
         back = conversions.read_copied_lines(spark, dst)
+        # Line numbers come from a broadcast per-split table: the lines are not shuffled.
+        assert "BroadcastHashJoin" in plan_text(back) and "SortMergeJoin" not in plan_text(back)
         assert bag(back.collect()) == bag([("/big.txt", i + 1, line) for i, line in enumerate(lines)])
         assert bag(tagged.collect()) == bag(back.collect())
     finally:
