@@ -114,3 +114,6 @@ def test_broadcast_only_behind_a_row_and_byte_check(spark):
     assert small
     _, small, seen = checked_broadcast(words.limit(0))
     assert small and seen == 0
+    # Nested values are sized by their JSON text: [1,2,3] is 7 bytes, plus 8 for the key.
+    nested = spark.createDataFrame([(1, [1, 2, 3]), (2, None)], "k BIGINT, v ARRAY<INT>")
+    assert checked_broadcast(nested, max_bytes=8 + 7 + 8)[1] and not checked_broadcast(nested, max_bytes=8 + 7 + 7)[1]
