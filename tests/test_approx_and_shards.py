@@ -56,6 +56,7 @@ def test_hash_shards_hold_each_word_once(spark, root):
     sharded = text.word_count_hash_shards(spark, root)
     counts = text.word_count_by_frequency(spark, root)
     assert sharded.count() == counts.count() == sharded.select("word").distinct().count()
+    assert sharded.select("word", "n").exceptAll(counts).count() == 0
     assert {r["shard"] for r in sharded.select("shard").distinct().collect()} <= {0, 1}
 
 
@@ -66,6 +67,7 @@ def test_range_shards_are_ordered_and_sorted(spark, root):
     assert [b["shard"] for b in bounds] == [0, 1, 2]
     for a, b in zip(bounds, bounds[1:]):
         assert a["hi"].encode() < b["lo"].encode()
+    assert sharded.select("word", "n").exceptAll(text.word_count_by_frequency(spark, root)).count() == 0
     folder = sharded.inputFiles()[0].rsplit("/", 2)[0].removeprefix("file:")
     for path in glob.glob(f"{folder}/shard=*/*.parquet"):
         words = pq.read_table(path).column("word").to_pylist()
