@@ -117,3 +117,18 @@ def test_broadcast_only_behind_a_row_and_byte_check(spark):
     # Nested values are sized by their JSON text: [1,2,3] is 7 bytes, plus 8 for the key.
     nested = spark.createDataFrame([(1, [1, 2, 3]), (2, None)], "k BIGINT, v ARRAY<INT>")
     assert checked_broadcast(nested, max_bytes=8 + 7 + 8)[1] and not checked_broadcast(nested, max_bytes=8 + 7 + 7)[1]
+
+
+def test_record_counts_read_no_columns(spark, root):
+    from batchlens.plans import customers as customer_jobs
+
+    plan = formatted(customer_jobs.record_counts(spark, root))
+    assert plan.count("ReadSchema: struct<>") == 2
+
+
+def test_student_results_prune_and_push_the_key_filter(spark, root):
+    from batchlens.plans import students
+
+    plan = formatted(students.student_results(spark, root))
+    assert "PushedFilters: [IsNotNull(student_id)]" in plan
+    assert "ReadSchema: struct<fy_id:bigint,student_id:bigint,result:double>" in plan
