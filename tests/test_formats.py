@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from batchlens.plans import conversions
 from batchlens.sources import files
-from helpers import bag
+from helpers import bag, plan_text
 
 ROWS = [(1, "Sanjay", "Bangalore"), (2, "Rajiv", None), (3, "  padded  ", "")]
 SCHEMA = "student_id BIGINT, name STRING, address STRING"
@@ -76,7 +76,9 @@ def test_retail_text_export_is_parsed_by_position(spark, scratch):
     with open(f"{scratch}/till/day2/part.txt", "w") as fh:
         fh.write("not a date;  ;;B;130315;0020000000001;;10;\n"
                  "2001-02-28 23:59:59;00000007;A\n")
-    got = bag(conversions.retail_lines_from_text(spark, f"{scratch}/till").collect())
+    parsed = conversions.retail_lines_from_text(spark, f"{scratch}/till")
+    assert "Exchange" not in plan_text(parsed)  # parsing is map-only
+    got = bag(parsed.collect())
     assert got == bag([
         (dt.datetime(2000, 11, 1), "00001234", "E", "E", "110411", "4710085120468", 3.0, 51.0, 57.0),
         (dt.datetime(2000, 11, 2, 10, 30), "00001234", "K", "A", "110411", "4710085120468", 1.0, None, 5.0),
