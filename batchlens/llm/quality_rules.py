@@ -22,28 +22,25 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: A document must keep this share of its characters.
 MIN_KEPT = 0.5
-#: Phrases of notices that stand beside a text, not in it.
-BOILERPLATE = (r"(?i)all rights reserved|licensed under|released under the|terms of (use|service)|privacy policy|cookie"
-               r"|enable javascript|sign up for|click here|subscribe to")
-
-#: The same word four times running.
-STUTTER = r"(?:^|\s)(\S+)(?:\s\1){3}(?:\s|$)"
+#: What no line of running text holds. One pattern, so that a line is read once.
+FAILING_LINE = "|".join([
+    r"(?:[|»•][^|»•]{0,40}){3}",  # navigation bars and tables
+    r"(?:[#*$%&<>{}=]{1,3}[^#*$%&<>{}=]{0,30}){4}",  # markup and symbols
+    r"(?:!+[^!]{0,20}){4}",  # shouting
+    r"(?:^|\s)(\S++)(?:\s\1){3}(?:\s|$)",  # the same word four times running
+    r"^\s*(?:\S++\s++){0,2}\S*[\p{L}\p{N}]\s*$",  # up to three words without a closing mark
+    r"(?i:all rights reserved|licensed under|released under the|terms of (?:use|service)|privacy policy|cookies"
+    r"|enable javascript|sign up for|click here|subscribe to)",  # notices that stand beside a text, not in it
+])
 
 
 def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
-def line_fails(line: Column) -> Column:
-    """Whether a line (not null) is no running text."""
-    words = _count(line, " ") + 1
-    # Sentences seldom have more than a bar or symbol in ten words.
-    navigation = (_count(line, "|»•") >= 2) & (_count(line, "|»•") * 8 >= words)
-    symbols = _count(line, "#*$%&<>{}=") * 3 >= words
-    shouted = (_count(line, "!") * 3 >= words) | ((words >= 4) & (line == F.upper(line)) & (line != F.lower(line)))
-    fragment = (words < 4) & ~line.rlike(r"[.!?:;,\"')\]…]\s*$")
-    return ((symbols & (_count(line, "#*$%&<>{}=") > 1)) | navigation | (shouted & (words > 1)) | fragment
-            | line.rlike(BOILERPLATE) | line.rlike(STUTTER))
+def _joined(hashes: str, step: int) -> Column:
+    """From the hashes of runs of ``step`` words, those of runs twice as long."""
+    return F.transform(hashes, lambda x, i: F.xxhash64(x, F.get(F.col(hashes), i + step)))
 
 
 def _repeated_words(hashes: str) -> Column:
@@ -68,14 +65,15 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     rows = rows.select("doc_id", "text", F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "").alias("words"), F.split("text", "\n").alias("lines"))
-    many = F.size("words") >= WINDOW
-    hashes = F.transform(F.sequence(F.lit(1), F.size("words") - WINDOW + 1), lambda i: F.xxhash64(F.slice("words", i, WINDOW)))
-    filled = F.filter("lines", lambda x: F.translate(x, SPACES, "") != "")
-    rows = rows.select("*", F.when(many, hashes).alias("hashes"), filled.alias("filled"))
+    rows = rows.select("*", F.transform("words", lambda x: F.xxhash64(x)).alias("of_1"))
+    rows = rows.select("*", _joined("of_1", 1).alias("of_2"))
+    rows = rows.select("*", _joined("of_2", 2).alias("of_4"))
+    rows = rows.select("*", F.slice(_joined("of_4", 4), F.lit(1), F.greatest(F.size("words") - WINDOW + 1, F.lit(0))).alias("hashes"),
+                       F.filter("lines", lambda x: F.btrim(x, F.lit(SPACES)) != "").alias("filled"))
     repeats = F.size(F.array_distinct("hashes")) < F.size("hashes")
     placed = F.sort_array(F.transform("hashes", lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))
     rows = rows.select("doc_id", "text", F.size("words").cast("long").alias("n_words"), "filled", F.when(repeats, placed).alias("placed"),
-                       F.array_join(F.filter("filled", lambda x: ~line_fails(x)), "\n").alias("clean_text"))
+                       F.array_join(F.filter("filled", lambda x: ~x.rlike(FAILING_LINE)), "\n").alias("clean_text"))
     rows = rows.select(
         "doc_id", "n_words", F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
         _count(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
