@@ -33,8 +33,8 @@ from batchlens.datasets import read_table
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-MAX_STATES = 200_000
-MAX_PIECES = 400_000
+MAX_STATES = 300_000
+MAX_PIECES = 300_000
 # Tokens decoded at once: bounds memory for very long texts.
 _DECODE_AT_ONCE = 1 << 16
 
@@ -51,7 +51,6 @@ class Transducer:
         self.children: list[dict[int, int]] = [{}]
         self.token_at = [-1]
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.allowed: dict[tuple[int, int], bool] = {}
         #: The two tokens whose merge made a token; none for single bytes.
         self.halves: dict[int, tuple[int, int]] = {}
         for token, rank in ranks.items():
@@ -98,53 +97,47 @@ class Transducer:
         """
         if left < 0:
             return True
-        known = self.allowed.get((left, right))
-        if known is not None:
-            return known
         spell, halves, a, b, before = self.bytes_of, self.halves, left, right, 1 << 60
         while True:
             if self.ranks.get(spell[a] + spell[b], 1 << 60) < before:
-                known = False
-                break
+                return False
             a_made, b_made = (a if a in halves else -1), (b if b in halves else -1)
             if a_made < 0 and b_made < 0:
-                known = True
-                break
+                return True
             if a_made > b_made:
                 a, before = halves[a][1], a_made
             else:  # of equal ranks the left one merges first, so a merge across the border does too
                 b, before = halves[b][0], b_made + 1
-        self.allowed[left, right] = known
-        return known
 
     def _move(self, state: int, byte: int) -> tuple[int, bytes]:
         """Work out one transition. A state is a set of (tokens not written yet, place inside the next token)."""
-        open_paths, ended = [], False
+        children, ended, open_paths = self.children, None, []
         for tokens, node in self.states[state]:  # the longest open token first: it is the likeliest to end here
-            node = self.children[node].get(byte)
+            node = children[node].get(byte)
             if node is None:
                 continue
-            if self.children[node]:
+            if children[node]:
                 open_paths.append((tokens, node))
             token = self.token_at[node]
-            if not ended and token >= 0 and self._may_follow(tokens[-1], token):
-                open_paths.append((tokens + (token,), 0))
-                ended = True
+            if ended is None and token >= 0 and self._may_follow(tokens[-1], token):
+                ended = tokens + (token,)
+        open_paths.append((ended, 0))
         # The first token of a path is already written; it stays while a next token must fit it.
+        shortest = min([len(tokens) for tokens, _ in open_paths])
         written = 1
-        while all(len(tokens) > written for tokens, _ in open_paths) and len({tokens[written] for tokens, _ in open_paths}) == 1:
+        while written < shortest and len({tokens[written] for tokens, _ in open_paths}) == 1:
             written += 1
-        out = _packed(open_paths[0][0][1:written])
-        open_paths.sort(key=lambda path: path[1] == 0)
-        paths = tuple((tokens[written - 1:], node) for tokens, node in open_paths)
-        if all(len(tokens) > 1 for tokens, _ in paths):
-            paths = tuple(((-1, *tokens[1:]), node) for tokens, node in paths)
+        if written < shortest:
+            paths = tuple([((-1, *tokens[written:]), node) for tokens, node in open_paths])
+        else:
+            paths = tuple([(tokens[written - 1:], node) for tokens, node in open_paths])
+        out = _packed(ended[1:written]) if written > 1 else b""
         after = self.number.get(paths)
         if after is None:
             after = self.number[paths] = len(self.states)
             self.states.append(paths)
             self.moves.append({})
-            self.endings.append(_packed(next(tokens[1:] for tokens, node in paths if node == 0)))
+            self.endings.append(_packed(paths[-1][0][1:]))
         self.moves[state][byte] = (after, out)
         return after, out
 
@@ -155,7 +148,6 @@ class Transducer:
             return _packed((whole,))
         if len(self.states) > MAX_STATES:
             self._start()
-            self.allowed.clear()
         state, ids, moves = 0, b"", self.moves
         for byte in piece:
             state, out = moves[state].get(byte) or self._move(state, byte)
