@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from array import array
 from collections.abc import Iterator
@@ -60,6 +61,7 @@ class Transducer:
             if len(made) == 2 or len(token) == 1:  # a token that merging never yields can't be written
                 self._add(token, rank)
         self._start()
+        gc.freeze()
 
     def _add(self, token: bytes, rank: int) -> None:
         node = 0
@@ -138,6 +140,8 @@ class Transducer:
             self.states.append(paths)
             self.moves.append({})
             self.endings.append(_packed(paths[-1][0][1:]))
+            if after % 16384 == 0:
+                gc.freeze()  # states stay until all go: the garbage collector need not visit them again and again
         self.moves[state][byte] = (after, out)
         return after, out
 

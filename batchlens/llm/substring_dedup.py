@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from batchlens.datasets import read_table
 
 #: Shorter repeats (common phrases, notices) stay.
-MIN_WORDS = 16
+MIN_WORDS = 24
 # One word in so many ends a unit.
 _CUT = 5
 _WORD = re.compile(r"\S+|\n")
