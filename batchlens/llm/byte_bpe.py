@@ -217,7 +217,8 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_
         ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *parts]))
 
-    return docs.withColumn(ids_col, encode(F.col(text_col)))
+    # Called nondeterministic so that the planner never repeats it for a column that is used twice.
+    return docs.withColumn(ids_col, encode.asNondeterministic()(F.col(text_col)))
 
 
 def decode_tokens(tokens: DataFrame, ids_col: str = "token_ids", text_col: str = "decoded",
