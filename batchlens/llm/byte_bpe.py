@@ -34,7 +34,7 @@ from batchlens.datasets import read_table
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-MAX_STATES = 300_000
+MAX_STATES = 250_000
 MAX_PIECES = 300_000
 # Tokens decoded at once: bounds memory for very long texts.
 _DECODE_AT_ONCE = 1 << 16
@@ -165,8 +165,7 @@ class Codec(dict):
 
     def __init__(self, vocabulary: bytes, pattern: str = SPLIT_PATTERN):
         super().__init__()
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.transducer = Transducer(ranks)
+        self.transducer = Transducer(read_ranks(vocabulary))
         self.split = regex.compile(pattern).findall
 
     def __missing__(self, piece: str) -> bytes:
@@ -181,12 +180,26 @@ class Codec(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, self.split(text or ""))), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> Iterator[str]:
-        """The text in parts; characters whose bytes lie in several tokens are held back until complete."""
-        decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
-        spell = self.transducer.bytes_of.__getitem__
-        for start in range(0, len(ids), _DECODE_AT_ONCE):
-            yield decoder.decode(b"".join(map(spell, ids[start:start + _DECODE_AT_ONCE].tolist())))
-        yield decoder.decode(b"", final=True)
+        return spelled(ids, self.transducer.bytes_of)
+
+
+def spelled(ids: np.ndarray, bytes_of: dict[int, bytes]) -> Iterator[str]:
+    """The text of token ids in parts; characters whose bytes lie in several tokens are held back until complete."""
+    decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
+    for start in range(0, len(ids), _DECODE_AT_ONCE):
+        yield decoder.decode(b"".join(map(bytes_of.__getitem__, ids[start:start + _DECODE_AT_ONCE].tolist())))
+    yield decoder.decode(b"", final=True)
+
+
+def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    """The ranks by token that the content of a vocabulary file lists."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+
+
+@lru_cache(maxsize=2)
+def token_bytes(vocabulary: bytes) -> dict[int, bytes]:
+    """Each token's bytes: all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(vocabulary).items()}
 
 
 @lru_cache(maxsize=2)
@@ -202,23 +215,30 @@ def read_vocabulary(path: str | None = None) -> bytes:
 
 
 def encode_texts(docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids",
-                 vocabulary_path: str | None = None) -> DataFrame:
+                 vocabulary_path: str | None = None, decoded_col: str | None = None) -> DataFrame:
     """The documents with their token ids, an array of INT, in ``ids_col``.
 
+    ``decoded_col`` names a column for the text that the ids decode to; this
+    proves the round trip in one pass, without a second Python worker.
+
     Null and empty texts have no tokens. Strings of special tokens are plain
     text. A column already named ``ids_col`` is replaced; all others stay.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encode(texts: pa.Array) -> pa.Array:
         own = codec(vocabulary.value)
         parts = [own.encode(t.as_py()) for t in texts]
         ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *parts]))
+        decoded = pa.array(("".join(own.decode(ids)) if decoded_col else None for ids in parts), pa.string())
+        ids = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *parts]))
+        return pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"])
 
-    # Called nondeterministic so that the planner never repeats it for a column that is used twice.
-    return docs.withColumn(ids_col, encode.asNondeterministic()(F.col(text_col)))
+    # Called nondeterministic so that the planner never repeats it for a result that is used twice.
+    encoded = docs.withColumn("encoded__", encode.asNondeterministic()(F.col(text_col)))
+    columns = {ids_col: F.col("encoded__.ids")} | ({decoded_col: F.col("encoded__.decoded")} if decoded_col else {})
+    return encoded.withColumns(columns).drop("encoded__")
 
 
 def decode_tokens(tokens: DataFrame, ids_col: str = "token_ids", text_col: str = "decoded",
@@ -231,8 +251,8 @@ def decode_tokens(tokens: DataFrame, ids_col: str = "token_ids", text_col: str =
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        own = codec(vocabulary.value)
-        return pa.array(["".join(own.decode(x.values.to_numpy() if x.is_valid else np.empty(0, np.int32))) for x in ids], pa.string())
+        own = token_bytes(vocabulary.value)
+        return pa.array(["".join(spelled(x.values.to_numpy(), own)) if x.is_valid else "" for x in ids], pa.string())
 
     return tokens.withColumn(text_col, decode(F.col(ids_col)))
 
@@ -240,7 +260,7 @@ def decode_tokens(tokens: DataFrame, ids_col: str = "token_ids", text_col: str =
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token count and digests of its token ids and of the text decoded from them."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    both = decode_tokens(encode_texts(docs))
+    both = encode_texts(docs, decoded_col="decoded")
     return both.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
