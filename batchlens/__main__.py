@@ -16,9 +16,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from batchlens.plans import customers, readings, retail, students, tables, text
+from batchlens.plans import customers, readings, retail, students, tables, text, till
 
-MODULES = (customers, retail, readings, students, text, tables)
+MODULES = (customers, retail, readings, students, text, tables, till)
 
 
 def jobs() -> dict:

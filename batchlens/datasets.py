@@ -39,6 +39,8 @@ TWEET_SCHEMA = (
 )
 # Plain text files, one row per line.
 TEXT_LINE_SCHEMA = "path STRING, line_no BIGINT, line STRING"
+# Raw till export files, one row per line.
+RETAIL_TEXT_SCHEMA = "path STRING, line_no BIGINT, line STRING"
 # Sentiment word list.
 LEXICON_SCHEMA = "word STRING, score INT"
 # Binary files.
@@ -56,6 +58,7 @@ SCHEMAS = {
     "staff": STAFF_SCHEMA,
     "tweets": TWEET_SCHEMA,
     "text_lines": TEXT_LINE_SCHEMA,
+    "retail_text": RETAIL_TEXT_SCHEMA,
     "lexicon": LEXICON_SCHEMA,
     "file_blobs": BLOB_SCHEMA,
     "student_master": STUDENT_SCHEMA,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.records import printf_record
-from batchlens.functions.scalar import age_level, share_pct, text_month
+from batchlens.functions.scalar import age_level, share_pct, text_month, us_date
 from batchlens.operators.relational import (identical_copies_removed, join_master, split_rows, top_n,
                                              top_n_per_group)
 
@@ -233,3 +233,20 @@ def category_month_sales(txns: DataFrame) -> DataFrame:
 def approx_distinct_customers_by_category(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null buyers per category."""
     return txns.groupBy("category").agg(F.approx_count_distinct("custno", rsd).alias("buyers"))
+
+
+def buyer_retention(txns: DataFrame) -> DataFrame:
+    """Buyers by the month of their first purchase (``cohort``) and the months after it in which they bought.
+
+    ``pct`` is their share of the cohort. Rows without a buyer or a real date
+    are left out. Purchases are reduced to distinct buyers and months before
+    the shuffle, so copies change nothing and a buyer has one row a month.
+    """
+    month = F.trunc(us_date("txndate"), "month")
+    active = txns.where(F.col("custno").isNotNull()).select("custno", month.alias("month")).where("month is not null").distinct()
+    first = active.withColumn("first", F.min("month").over(Window.partitionBy("custno")))
+    after = F.months_between("month", "first").cast("int")
+    counts = (first.groupBy(F.date_format("first", "yyyy-MM").alias("cohort"), after.alias("months_after"))
+              .agg(F.count("*").alias("buyers")))
+    whole = F.max("buyers").over(Window.partitionBy("cohort"))  # all of a cohort buy in its first month
+    return counts.withColumn("pct", F.col("buyers") * F.lit(100.0) / whole)

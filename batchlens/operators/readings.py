@@ -10,7 +10,7 @@ the per-vehicle aggregate that follows is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.scalar import epoch_millis_to_ts, staff_band
@@ -58,6 +58,22 @@ def top_volatile_stocks(stocks: DataFrame, n: int = 5) -> DataFrame:
     return top_n(per, [F.desc("range_pct"), F.asc("stock_id")], n)
 
 
+def deepest_fall(stocks: DataFrame) -> DataFrame:
+    """Per symbol, the deepest fall of the close from an earlier high, in percent, with the dates of both.
+
+    The earliest day wins among equal highs and among equal falls. Days
+    without a positive close are ignored; rows loaded twice change nothing.
+    A symbol's running high is one window over its days, and the deepest fall
+    is picked on the same partitioning.
+    """
+    days = stocks.where("close > 0").select("stock_id", "close", "stock_date", (-F.unix_date("stock_date")).alias("earlier"))
+    so_far = Window.partitionBy("stock_id").orderBy("stock_date").rowsBetween(Window.unboundedPreceding, 0)
+    high = days.withColumn("high", F.max(F.struct("close", "earlier", "stock_date")).over(so_far))
+    fall = (F.col("high.close") - F.col("close")) * F.lit(100.0) / F.col("high.close")
+    deepest = F.max(F.struct(fall.alias("fall_pct"), "earlier", F.col("high.stock_date").alias("high_date"), F.col("stock_date").alias("low_date")))
+    return high.groupBy("stock_id").agg(deepest.alias("d")).select("stock_id", "d.fall_pct", "d.high_date", "d.low_date")
+
+
 def unique_readings(speeds: DataFrame, *cols: str) -> DataFrame:
     """Readings with a speed, one per (vehicle, speed, unixtime)."""
     keys = ["vehicle", "speed", "unixtime"]

@@ -322,3 +322,19 @@ def approx_distinct_customers_by_category(spark: SparkSession, root: str) -> Dat
 def exact_distinct_customers_by_category(txns: DataFrame) -> DataFrame:
     """Exact counterpart of the estimate, for checking its error."""
     return txns.groupBy("category").agg(F.count_distinct("custno").alias("buyers"))
+
+
+def buyer_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Of the buyers who first bought in a month, how many bought again in each later month."""
+    return ops.buyer_retention(read_table(spark, root, "txnrecords"))
+
+
+BUYER_RETENTION_BY_COHORT_SQL = """
+WITH a AS (SELECT DISTINCT custno, date_trunc('month', try_strptime(txndate, '%m-%d-%Y')) AS month
+           FROM txnrecords WHERE custno IS NOT NULL AND try_strptime(txndate, '%m-%d-%Y') IS NOT NULL),
+f AS (SELECT custno, min(month) AS first FROM a GROUP BY custno),
+n AS (SELECT first, count(*) AS n FROM f GROUP BY first)
+SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month) AS INT) AS months_after,
+       count(*) AS buyers, 100.0 * count(*) / any_value(n) AS pct
+FROM a JOIN f USING (custno) JOIN n USING (first) GROUP BY first, month
+"""

@@ -82,6 +82,21 @@ GROUP BY stock_id ORDER BY range_pct DESC, stock_id LIMIT 5
 """
 
 
+def stock_deepest_fall(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's deepest fall of the closing price from an earlier high."""
+    return ops.deepest_fall(read_table(spark, root, "stock_days"))
+
+
+STOCK_DEEPEST_FALL_SQL = """
+WITH d AS (SELECT DISTINCT stock_id, stock_date, close FROM stock_days WHERE close > 0),
+h AS (SELECT *, max(close) OVER (PARTITION BY stock_id ORDER BY stock_date) AS high FROM d),
+f AS (SELECT *, row_number() OVER (PARTITION BY stock_id ORDER BY (high - close) * 100 / high DESC, stock_date) AS nth FROM h)
+SELECT stock_id, (high - close) * 100 / high AS fall_pct,
+       (SELECT min(d.stock_date) FROM d WHERE d.stock_id = f.stock_id AND d.close = f.high) AS high_date, stock_date AS low_date
+FROM f WHERE nth = 1
+"""
+
+
 def speed_offence_rate(spark: SparkSession, root: str) -> DataFrame:
     return ops.speed_offence_rate(read_table(spark, root, "speed_readings"))
 

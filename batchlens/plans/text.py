@@ -12,6 +12,7 @@ from batchlens.datasets import read_table
 from batchlens.functions.udf import register_to_upper
 from batchlens.operators import text as ops
 from batchlens.operators.binary import dedupe_binary_files as dedupe_blobs
+from batchlens.operators.influence import mention_links, page_rank
 from batchlens.session import fresh_dir
 
 
@@ -133,3 +134,8 @@ def dedupe_binary_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 DEDUPE_BINARY_FILES_SQL = "SELECT md5(content) AS md5, min(path) AS path FROM file_blobs GROUP BY 1"
+
+
+def influential_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of the post feed scored by how much those who mention them are mentioned."""
+    return page_rank(*mention_links(read_table(spark, root, "tweets")))

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from batchlens.plans import customers, readings, retail, students, tables, text
+from batchlens.plans import customers, readings, retail, students, tables, text, till
 from helpers import bag, duck
 
-MODULES = [customers, retail, readings, students, text, tables]
+MODULES = [customers, retail, readings, students, text, tables, till]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and hasattr(m, name[:-4].lower())]
 
