@@ -7,8 +7,9 @@ occurrence by document id and place. The others are repeats; those that follow
 one another form a passage, and passages of at least ``MIN_WORDS`` words are
 removed, given as offsets into the original text.
 
-Only digests and offsets are shuffled. Occurrences of a digest are read as a
-sorted stream, so a line that a third of all documents share needs no memory.
+Only digests and offsets are shuffled. The earliest document of a digest is a
+minimum, combined before the shuffle, and is joined back to the occurrences,
+so a line that a third of all documents share can be split over many tasks.
 """
 
 from __future__ import annotations
@@ -30,13 +31,17 @@ _CUT = 5
 _WORD = re.compile(r"\S+|\n")
 
 
-def units(text: str) -> list[tuple[int, int, int, int]]:
-    """The text's units as (digest, start, end, words), in order and without gaps between words."""
-    found, words, start, end = [], [], 0, 0
+def units(text: str) -> list[tuple[int, int, int, int, int, bool]]:
+    """The text's units, in order: digest, place of the first character and after the last one, the same for words, and
+    whether the text has had the digest before."""
+    found, words, start, end, n_words, seen = [], [], 0, 0, 0, set()
 
     def close() -> None:
+        nonlocal n_words
         digest = xxhash.xxh64_intdigest(" ".join(words).encode())
-        found.append((digest - (1 << 64) if digest >> 63 else digest, start, end, len(words)))
+        found.append((digest - (1 << 64) if digest >> 63 else digest, start, end, n_words, n_words + len(words), digest in seen))
+        seen.add(digest)
+        n_words += len(words)
         words.clear()
 
     for match in _WORD.finditer(text):
@@ -60,31 +65,32 @@ def units(text: str) -> list[tuple[int, int, int, int]]:
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Rows (doc_id, start, end, n_words, first_doc_id): the passages to remove.
 
-    Offsets count characters, end exclusive. ``first_doc_id`` holds the
-    earliest occurrence of the passage's beginning; it may be the same
-    document. Null and empty texts have no passages. Of rows that repeat an
-    id, all take part and their passages are listed under that id.
+    Offsets count characters, end exclusive. ``first_doc_id`` is the earliest
+    document with the passage's beginning; it may be the same document. Null
+    and empty texts have no passages. Rows that repeat an id are one document:
+    they don't count as repeats of each other. Rows without an id are one
+    document too, later than all others.
     """
-    @F.arrow_udf("array<struct<digest: long, start: int, end: int, words: int>>")
+    @F.arrow_udf("array<struct<digest: long, start: int, end: int, first_word: int, end_word: int, again: boolean>>")
     def cut(texts: pa.Array) -> pa.Array:
         own = [units(t.as_py() or "") for t in texts]
         ends = [0]
         for x in own:
             ends.append(ends[-1] + len(x))
-        columns = list(zip(*(u for x in own for u in x))) or [[]] * 4
-        kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
-        rows = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["digest", "start", "end", "words"])
+        kinds = {"digest": pa.int64(), "start": pa.int32(), "end": pa.int32(), "first_word": pa.int32(), "end_word": pa.int32(), "again": pa.bool_()}
+        columns = list(zip(*(u for x in own for u in x))) or [[]] * len(kinds)
+        rows = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
 
     placed = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(cut(F.col(text_col))).alias("at", "unit")).select("doc_id", "at", "unit.*")
-    earliest = Window.partitionBy("digest").orderBy("doc_id", "at")
-    so_far = earliest.rowsBetween(Window.unboundedPreceding, 0)
-    repeats = (placed.withColumns({"nth": F.row_number().over(earliest), "first_doc_id": F.first("doc_id").over(so_far)})
-               .where("nth > 1").drop("nth", "digest"))
+    earliest = placed.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = F.col("again") | ~F.col("doc_id").eqNullSafe(F.col("first_doc_id"))
+    repeats = placed.join(earliest, "digest").where(later).drop("digest", "again")
     in_order = Window.partitionBy("doc_id").orderBy("at")
-    runs = repeats.withColumn("run", F.col("at") - F.row_number().over(in_order))
+    runs = repeats.withColumn("run", F.col("at") - F.dense_rank().over(in_order))
     return (runs.groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min_by("first_doc_id", "at").alias("first_doc_id"))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("end_word") - F.min("first_word")).cast("long").alias("n_words"),
+                 F.min_by("first_doc_id", "at").alias("first_doc_id"))
             .where(F.col("n_words") >= min_words).drop("run"))
 
 

@@ -125,6 +125,13 @@ def test_passages_of_earlier_documents_go(spark):
     assert before[2][start:end] in before[1] and cleaned[2].text == before[2][:start] + before[2][end:]
 
 
+def test_repeated_rows_of_a_document_are_no_repeats_of_each_other(spark):
+    passage = prose(7, 60)
+    rows = [(1, prose(3)), (1, prose(3)), (2, passage), (3, prose(4) + "\n" + passage), (3, prose(4) + "\n" + passage), (None, passage), (4, passage + "\n" + prose(5) + "\n" + prose(5))]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.first_doc_id, r.n_words) for r in found) == [(0, 2, 60), (3, 2, 60), (4, 2, 60), (4, 4, 80)]
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     pick = random.Random(4)
     rows = [(k, "copy" * 50 if k % 3 == 0 else "x" * pick.randrange(1, 400)) for k in range(3000)]
