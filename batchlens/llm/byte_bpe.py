@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+import marshal
 import os
 from array import array
 from collections.abc import Iterator
@@ -75,7 +76,8 @@ class Transducer:
         self.token_at[node] = rank
 
     def _start(self) -> None:
-        start = (((-1,), 0),)
+        start = marshal.dumps((((-1,), 0),), 2)
+        #: Each state as bytes, a fifth of the size of its tuples: see ``_move``.
         self.states = [start]
         self.number = {start: 0}
         self.moves: list[dict[int, tuple[int, bytes]]] = [{}]
@@ -114,7 +116,7 @@ class Transducer:
     def _move(self, state: int, byte: int) -> tuple[int, bytes]:
         """Work out one transition. A state is a set of (tokens not written yet, place inside the next token)."""
         children, ended, open_paths = self.children, None, []
-        for tokens, node in self.states[state]:  # the longest open token first: it is the likeliest to end here
+        for tokens, node in marshal.loads(self.states[state]):  # the longest open token first: it is the likeliest to end here
             node = children[node].get(byte)
             if node is None:
                 continue
@@ -134,10 +136,11 @@ class Transducer:
         else:
             paths = tuple([(tokens[written - 1:], node) for tokens, node in open_paths])
         out = _packed(ended[1:written]) if written > 1 else b""
-        after = self.number.get(paths)
+        packed = marshal.dumps(paths, 2)  # this version writes equal values as equal bytes
+        after = self.number.get(packed)
         if after is None:
-            after = self.number[paths] = len(self.states)
-            self.states.append(paths)
+            after = self.number[packed] = len(self.states)
+            self.states.append(packed)
             self.moves.append({})
             self.endings.append(_packed(paths[-1][0][1:]))
             if after % 16384 == 0:
