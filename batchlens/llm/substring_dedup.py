@@ -1,22 +1,24 @@
-"""Removing passages that earlier documents already contain.
-
-Every line is cut into units of a few words, at words chosen by their own
-hash, so a passage is cut alike wherever it stands, in the middle of a line
-too. Units are normalised and hashed, and each digest keeps its earliest
-occurrence by document id and place. The others are repeats; those that follow
-one another form a passage, and passages of at least ``MIN_WORDS`` words are
-removed, given as offsets into the original text.
-
-Only digests and offsets are shuffled. The earliest document of a digest is a
-minimum, combined before the shuffle, and is joined back to the occurrences,
-so a line that a third of all documents share can be split over many tasks.
+"""Removing lines and passages that earlier documents already contain.
+
+A passage, inside a line or across lines, goes if its words, ``MIN_WORDS`` or
+more, stand in the same order earlier; every run of so many words is compared,
+so a passage is found from its first word to its last wherever it begins.
+
+Most texts repeat little. So that not every run is shuffled, each run of
+``MIN_WORDS`` words first names the smallest digest of the shorter runs in it.
+Equal runs name the same one, and neighbours mostly share it, so only a few
+digests a line are counted. Runs whose digest occurs once are unique.
+
+The earliest document of a run is a minimum, combined before the shuffle, and
+is joined back to the occurrences, so a line that a third of all documents
+share can be split over many tasks.
 """
 
 from __future__ import annotations
 
 import re
-from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,74 +26,112 @@ from pyspark.sql import functions as F
 
 from batchlens.datasets import read_table
 
-#: Shorter repeats (common phrases, notices) stay.
+#: Shorter repeats inside lines (common phrases) stay.
 MIN_WORDS = 24
-# One word in so many ends a unit.
-_CUT = 5
-_WORD = re.compile(r"\S+|\n")
-
-
-def units(text: str) -> list[tuple[int, int, int, int, int, bool]]:
-    """The text's units, in order: digest, place of the first character and after the last one, the same for words, and
-    whether the text has had the digest before."""
-    found, words, start, end, n_words, seen = [], [], 0, 0, 0, set()
-
-    def close() -> None:
-        nonlocal n_words
-        digest = xxhash.xxh64_intdigest(" ".join(words).encode())
-        found.append((digest - (1 << 64) if digest >> 63 else digest, start, end, n_words, n_words + len(words), digest in seen))
-        seen.add(digest)
-        n_words += len(words)
-        words.clear()
-
-    for match in _WORD.finditer(text):
-        word = match[0]
-        if word == "\n":
-            if words:
-                close()
-            continue
-        if not words:
-            start = match.start()
-        end = match.end()
-        word = word.lower()
-        words.append(word)
-        if crc32(word.encode()) % _CUT == 0:
-            close()
-    if words:
-        close()
-    return found
+# Words in the shorter runs.
+_SHORT = 8
+_WORD = re.compile(r"\S+")
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _runs(words: np.ndarray, n: int) -> np.ndarray:
+    """A digest of every ``n`` words that follow one another."""
+    count = max(len(words) - n + 1, 0)
+    digests = words[:count].copy()
+    for k in range(1, n):
+        digests = digests * _FACTOR + words[k:k + count]
+    return digests
+
+
+def _named(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of the shorter runs, and for every run of ``min_words`` words the place of the smallest in it."""
+    size = min(_SHORT, min_words)
+    short = _runs(words, size)
+    if len(words) < min_words:
+        return short, np.zeros(0, np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(short, min_words - size + 1)
+    return short, windows.argmin(axis=1) + np.arange(len(windows))
+
+
+def _lines(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digests of the text's words, and of its lines that have any, with the number of words up to each line's end."""
+    by_line = [x for x in map(_WORD.findall, text.lower().split("\n") if text.isascii() else text.split("\n")) if x]
+    words = np.fromiter((xxhash.xxh3_64_intdigest(w if text.isascii() else w.lower()) for x in by_line for w in x), np.uint64)
+    ends = np.cumsum([0, *map(len, by_line)])
+    lines = np.fromiter((xxhash.xxh3_64_intdigest(words[a:b].tobytes(), 1) for a, b in zip(ends, ends[1:])), np.uint64, len(by_line))
+    return words, lines, ends
+
+
+def digests_to_count(text: str, min_words: int = MIN_WORDS) -> np.ndarray:
+    """Digests of the text's lines and those that its runs name; one that stands at several places is listed twice."""
+    words, lines, _ = _lines(text)
+    short, named = _named(words, min_words)
+    digests, n = np.unique(np.concatenate([lines, short[np.unique(named)]]), return_counts=True)
+    return np.concatenate([digests, digests[n > 1]]).view(np.int64)
+
+
+def possible_repeats(text: str, counted: np.ndarray, min_words: int = MIN_WORDS) -> list[np.ndarray]:
+    """Lines and runs whose digests are in ``counted``, as columns.
+
+    They are: digest, offsets of the first character and after the last one,
+    the same in words, whether the text has had the digest before, and whether
+    it is a whole line.
+    """
+    words, lines, ends = _lines(text)
+    spans = np.array([m.span() for m in _WORD.finditer(text)], np.int64).reshape(-1, 2)
+    whole = np.flatnonzero(np.isin(lines.view(np.int64), counted))
+    short, named = _named(words, min_words)
+    inside = np.flatnonzero(np.isin(short.view(np.int64), counted)[named])
+    digest = np.concatenate([lines[whole], _runs(words, min_words)[inside]]).view(np.int64)
+    first, last = np.concatenate([ends[whole], inside]), np.concatenate([ends[whole + 1], inside + min_words])
+    again = np.ones(len(digest), bool)
+    again[np.unique(digest, return_index=True)[1]] = False
+    return [digest, spans[first, 0], spans[last - 1, 1], first, last, again, np.arange(len(digest)) < len(whole)]
+
+
+def _list_array(own: list, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *own]), pa.int32()), values)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Rows (doc_id, start, end, n_words, first_doc_id): the passages to remove.
 
-    Offsets count characters, end exclusive. ``first_doc_id`` is the earliest
-    document with the passage's beginning; it may be the same document. Null
-    and empty texts have no passages. Rows that repeat an id are one document:
-    they don't count as repeats of each other. Rows without an id are one
-    document too, later than all others.
+    Offsets count characters, end exclusive. Repeats that touch are one
+    passage. ``first_doc_id`` is the earliest document with the passage's
+    beginning; it may be the same document. Null and empty texts have no
+    passages. Rows that repeat an id are one document: they don't count as
+    repeats of each other. Rows without an id are one document too, later than
+    all others.
     """
-    @F.arrow_udf("array<struct<digest: long, start: int, end: int, first_word: int, end_word: int, again: boolean>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        own = [units(t.as_py() or "") for t in texts]
-        ends = [0]
-        for x in own:
-            ends.append(ends[-1] + len(x))
-        kinds = {"digest": pa.int64(), "start": pa.int32(), "end": pa.int32(), "first_word": pa.int32(), "end_word": pa.int32(), "again": pa.bool_()}
-        columns = list(zip(*(u for x in own for u in x))) or [[]] * len(kinds)
-        rows = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], names=list(kinds))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
-
-    placed = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(cut(F.col(text_col))).alias("at", "unit")).select("doc_id", "at", "unit.*")
+    @F.arrow_udf("array<long>")
+    def count(texts: pa.Array) -> pa.Array:
+        own = [digests_to_count(t.as_py() or "", min_words) for t in texts]
+        return _list_array([len(x) for x in own], pa.array(np.concatenate([np.zeros(0, np.int64), *own])))
+
+    @F.arrow_udf("array<struct<digest: long, start: int, end: int, from: int, to: int, again: boolean, whole: boolean>>")
+    def locate(texts: pa.Array, counted: pa.Array) -> pa.Array:
+        own = [possible_repeats(t.as_py() or "", c.values.to_numpy(), min_words) for t, c in zip(texts, counted)]
+        kinds = {"digest": pa.int64(), "start": pa.int32(), "end": pa.int32(), "from": pa.int32(), "to": pa.int32(), "again": pa.bool_(), "whole": pa.bool_()}
+        columns = [np.concatenate(c) for c in zip(*own)] or [[]] * len(kinds)
+        return _list_array([len(x[0]) for x in own], pa.StructArray.from_arrays([pa.array(c).cast(k) if len(c) else pa.array([], k) for c, k in zip(columns, kinds.values())], names=list(kinds)))
+
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    digests = texts.select("doc_id", F.explode(count("text")).alias("digest"))
+    several = digests.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    counted = digests.join(several, "digest").groupBy(F.col("doc_id").alias("counted_in")).agg(F.collect_set("digest").alias("counted"))
+    placed = texts.join(counted, F.col("doc_id").eqNullSafe(F.col("counted_in"))).select("doc_id", F.inline(locate("text", "counted")))
+
     earliest = placed.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = F.col("again") | ~F.col("doc_id").eqNullSafe(F.col("first_doc_id"))
     repeats = placed.join(earliest, "digest").where(later).drop("digest", "again")
-    in_order = Window.partitionBy("doc_id").orderBy("at")
-    runs = repeats.withColumn("run", F.col("at") - F.dense_rank().over(in_order))
+    in_order = Window.partitionBy("doc_id").orderBy("from", "to")
+    reach = F.max("to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = repeats.withColumn("begins", (F.col("from") > F.coalesce(reach, F.lit(-1))).cast("int")).withColumn("run", F.sum("begins").over(in_order))
+    size = F.max("to") - F.min("from")
     return (runs.groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("end_word") - F.min("first_word")).cast("long").alias("n_words"),
-                 F.min_by("first_doc_id", "at").alias("first_doc_id"))
-            .where(F.col("n_words") >= min_words).drop("run"))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), size.cast("long").alias("n_words"),
+                 F.min_by("first_doc_id", "from").alias("first_doc_id"), (size >= min_words).alias("goes"))
+            .where("goes").drop("run", "goes"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

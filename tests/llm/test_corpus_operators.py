@@ -132,6 +132,16 @@ def test_repeated_rows_of_a_document_are_no_repeats_of_each_other(spark):
     assert sorted((r.doc_id or 0, r.first_doc_id, r.n_words) for r in found) == [(0, 2, 60), (3, 2, 60), (4, 2, 60), (4, 4, 80)]
 
 
+def test_passages_inside_lines_go_from_first_to_last_word(spark):
+    shared = {k: prose(1000 + k, 24 + k % 28) for k in range(200)}
+    rows = [(k, f"{prose(k, 9)} {x} {prose(k + 300, 9)}") for k, x in shared.items()] + [(k + 500, f"{prose(k + 600, 9)} {x} {prose(k + 900, 9)}") for k, x in shared.items()]
+    found = {r.doc_id: r for r in substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = dict(rows)
+    assert sorted(found) == [k + 500 for k in shared]
+    assert sum(texts[k][r.start:r.end] == shared[k - 500] for k, r in found.items()) > 190  # a neighbouring word may be equal by chance
+    assert all(shared[k - 500] in texts[k][r.start:r.end] for k, r in found.items())
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     pick = random.Random(4)
     rows = [(k, "copy" * 50 if k % 3 == 0 else "x" * pick.randrange(1, 400)) for k in range(3000)]
