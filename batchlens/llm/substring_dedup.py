@@ -1,6 +1,7 @@
 """Removing lines and passages that earlier documents already contain.
 
-A passage, inside a line or across lines, goes if its words, ``MIN_WORDS`` or
+A line goes if any earlier line has the same words, however few they are.
+Inside lines and across them, a passage goes if its words, ``MIN_WORDS`` or
 more, stand in the same order earlier; every run of so many words is compared,
 so a passage is found from its first word to its last wherever it begins.
 
@@ -130,7 +131,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     size = F.max("to") - F.min("from")
     return (runs.groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), size.cast("long").alias("n_words"),
-                 F.min_by("first_doc_id", "from").alias("first_doc_id"), (size >= min_words).alias("goes"))
+                 F.min_by("first_doc_id", "from").alias("first_doc_id"), (F.max("whole") | (size >= min_words)).alias("goes"))
             .where("goes").drop("run", "goes"))
 
 

@@ -132,6 +132,12 @@ def test_repeated_rows_of_a_document_are_no_repeats_of_each_other(spark):
     assert sorted((r.doc_id or 0, r.first_doc_id, r.n_words) for r in found) == [(0, 2, 60), (3, 2, 60), (4, 2, 60), (4, 4, 80)]
 
 
+def test_short_lines_of_earlier_documents_go(spark):
+    docs = spark.createDataFrame([(1, prose(1) + "\nSee you next week."), (2, "See  you next week.\n" + prose(2)), (3, prose(3) + " See you next week.")], "doc_id long, text string")
+    found = substring_dedup.repeated_passages(docs).collect()
+    assert [(r.doc_id, r.start, r.end, r.n_words, r.first_doc_id) for r in found] == [(2, 0, 19, 4, 1)]
+
+
 def test_passages_inside_lines_go_from_first_to_last_word(spark):
     shared = {k: prose(1000 + k, 24 + k % 28) for k in range(200)}
     rows = [(k, f"{prose(k, 9)} {x} {prose(k + 300, 9)}") for k, x in shared.items()] + [(k + 500, f"{prose(k + 600, 9)} {x} {prose(k + 900, 9)}") for k, x in shared.items()]
