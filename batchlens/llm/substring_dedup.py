@@ -4,6 +4,7 @@ A line goes if any earlier line has the same words, however few they are.
 Inside lines and across them, a passage goes if its words, ``MIN_WORDS`` or
 more, stand in the same order earlier; every run of so many words is compared,
 so a passage is found from its first word to its last wherever it begins.
+Scripts without spaces are compared letter by letter.
 
 Most texts repeat little. So that not every run is shuffled, each run of
 ``MIN_WORDS`` words first names the smallest digest of the shorter runs in it.
@@ -18,6 +19,7 @@ share can be split over many tasks.
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,19 @@ from batchlens.datasets import read_table
 
 #: Shorter repeats inside lines (common phrases) stay.
 MIN_WORDS = 24
+#: Letters of scripts without spaces that count as one word.
+LETTERS_A_WORD = 3
 # Words in the shorter runs.
 _SHORT = 8
-_WORD = re.compile(r"\S+")
+# Thai to Lao, Myanmar, Khmer, kana, Han.
+_UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+_SPACE, _LETTER = 1, 2
+# Of each character: white space, a letter of a script without spaces, or neither.
+_KINDS = np.zeros(0x110000, np.uint8)
+_KINDS[[c for c in range(0x3001) if chr(c).isspace()]] = _SPACE
+for _first, _last in _UNSPACED:
+    _KINDS[_first:_last + 1] = _LETTER
+_WORD = re.compile("[{0}]|[^\\s{0}]+".format("".join(f"{chr(a)}-{chr(b)}" for a, b in _UNSPACED)))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,10 +66,15 @@ def _named(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return short, windows.argmin(axis=1) + np.arange(len(windows))
 
 
+def _kinds(text: str) -> np.ndarray:
+    return _KINDS[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+
+
 def _lines(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Digests of the text's words, and of its lines that have any, with the number of words up to each line's end."""
-    by_line = [x for x in map(_WORD.findall, text.lower().split("\n") if text.isascii() else text.split("\n")) if x]
-    words = np.fromiter((xxhash.xxh3_64_intdigest(w if text.isascii() else w.lower()) for x in by_line for w in x), np.uint64)
+    split = str.split if text.isascii() or not (_kinds(text) == _LETTER).any() else _WORD.findall
+    by_line = [x for x in map(split, text.lower().split("\n")) if x]
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(by_line)), np.uint64)
     ends = np.cumsum([0, *map(len, by_line)])
     lines = np.fromiter((xxhash.xxh3_64_intdigest(words[a:b].tobytes(), 1) for a, b in zip(ends, ends[1:])), np.uint64, len(by_line))
     return words, lines, ends
@@ -75,11 +92,17 @@ def possible_repeats(text: str, counted: np.ndarray, min_words: int = MIN_WORDS)
     """Lines and runs whose digests are in ``counted``, as columns.
 
     They are: digest, offsets of the first character and after the last one,
-    the same in words, whether the text has had the digest before, and whether
+    the same in words (each ``LETTERS_A_WORD`` long, a letter of a script
+    without spaces 1), whether the text has had the digest before, and whether
     it is a whole line.
     """
     words, lines, ends = _lines(text)
-    spans = np.array([m.span() for m in _WORD.finditer(text)], np.int64).reshape(-1, 2)
+    kinds = _kinds(text)
+    before, after = np.concatenate([[_SPACE], kinds[:-1]]), np.concatenate([kinds[1:], [_SPACE]])[:len(kinds)]
+    starts = np.flatnonzero((kinds == _LETTER) | ((kinds == 0) & (before[:len(kinds)] != 0)))
+    stops = np.flatnonzero((kinds == _LETTER) | ((kinds == 0) & (after != 0))) + 1
+    sizes = np.where(kinds[starts] == _LETTER, 1, LETTERS_A_WORD)
+    place = np.concatenate([[0], np.cumsum(sizes)])
     whole = np.flatnonzero(np.isin(lines.view(np.int64), counted))
     short, named = _named(words, min_words)
     inside = np.flatnonzero(np.isin(short.view(np.int64), counted)[named])
@@ -87,7 +110,7 @@ def possible_repeats(text: str, counted: np.ndarray, min_words: int = MIN_WORDS)
     first, last = np.concatenate([ends[whole], inside]), np.concatenate([ends[whole + 1], inside + min_words])
     again = np.ones(len(digest), bool)
     again[np.unique(digest, return_index=True)[1]] = False
-    return [digest, spans[first, 0], spans[last - 1, 1], first, last, again, np.arange(len(digest)) < len(whole)]
+    return [digest, starts[first], stops[last - 1], place[first], place[last], again, np.arange(len(digest)) < len(whole)]
 
 
 def _list_array(own: list, values: pa.Array) -> pa.Array:
@@ -130,8 +153,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     runs = repeats.withColumn("begins", (F.col("from") > F.coalesce(reach, F.lit(-1))).cast("int")).withColumn("run", F.sum("begins").over(in_order))
     size = F.max("to") - F.min("from")
     return (runs.groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), size.cast("long").alias("n_words"),
-                 F.min_by("first_doc_id", "from").alias("first_doc_id"), (F.max("whole") | (size >= min_words)).alias("goes"))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.ceil(size / LETTERS_A_WORD).alias("n_words"),
+                 F.min_by("first_doc_id", "from").alias("first_doc_id"), (F.max("whole") | (size >= LETTERS_A_WORD * min_words)).alias("goes"))
             .where("goes").drop("run", "goes"))
 
 

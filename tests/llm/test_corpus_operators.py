@@ -148,6 +148,16 @@ def test_passages_inside_lines_go_from_first_to_last_word(spark):
     assert all(shared[k - 500] in texts[k][r.start:r.end] for k, r in found.items())
 
 
+def test_passages_without_spaces_go(spark):
+    # Made-up strings of Han and Thai letters.
+    letters = lambda seed, n, first: "".join(chr(first + random.Random(seed * 1000 + k).randrange(40)) for k in range(n))
+    for first in (0x4E00, 0x0E01):
+        passage, phrase = letters(1, 200, first), letters(2, 30, first)
+        rows = [(1, letters(3, 50, first) + passage + letters(4, 50, first) + phrase), (2, letters(5, 40, first) + passage + letters(6, 60, first)), (3, letters(7, 50, first) + phrase)]
+        row, = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert row.doc_id == 2 and passage in rows[1][1][row.start:row.end] and row.end - row.start < 205
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     pick = random.Random(4)
     rows = [(k, "copy" * 50 if k % 3 == 0 else "x" * pick.randrange(1, 400)) for k in range(3000)]
