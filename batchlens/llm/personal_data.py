@@ -58,14 +58,18 @@ def _valid(kind: str, match: Column) -> Column:
 
 
 def _located(text: str, pattern: str, found: str) -> Column:
-    """The matches in ``found`` as structs (start, end, value, before), from the lengths of the text between them."""
+    """The matches in ``found`` as structs (start, end, value, before), from the lengths of the text between them;
+    ``before`` is the text that ends where the match starts."""
     gaps = F.split(text, pattern, -1)
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("spans"))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"),
+                     F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("spans"))
 
     def step(a: Column, x: Column) -> Column:
         start = a["at"] + F.length(x["gap"])
-        span = F.struct(start.alias("start"), (start + F.length(x["value"])).alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(60)).alias("before"))
-        return F.struct((start + F.length(x["value"])).alias("at"), F.concat(a["spans"], F.array(span)).alias("spans"))
+        before = F.right(F.concat(a["tail"], F.right(x["gap"], F.lit(60))), F.lit(60))
+        span = F.struct(start.alias("start"), (start + F.length(x["value"])).alias("end"), x["value"].alias("value"), before.alias("before"))
+        return F.struct((start + F.length(x["value"])).alias("at"), F.right(F.concat(before, x["value"]), F.lit(60)).alias("tail"),
+                        F.concat(a["spans"], F.array(span)).alias("spans"))
 
     pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
     return F.when(F.size(found) > 0, F.aggregate(pairs, begin, step, lambda a: a["spans"])).otherwise(begin["spans"])
@@ -107,13 +111,18 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shared_dir(docs.sparkSession)
     rows = fixed_forms(docs, id_col, text_col).checkpoint()
     inside = reduce(lambda a, b: a | b, (F.exists(k, lambda s: (s["start"] < F.col("c.end")) & (F.col("c.start") < s["end"])) for k in FORMS))
-    # A context is the last two words before the string, in lower case and without quotes.
-    words = F.regexp_extract(F.regexp_replace(F.lower("c.before"), r"[\"'`(\[{<]+$", ""), r"(\S+\s+\S+)\s*$", 1)
+    # Contexts are the last word and the last two words before the string, in lower case and without quotes.
+    before = F.regexp_replace(F.lower("c.before"), r"[\"'`(\[{<]+$", "")
+    contexts = F.array(*[F.regexp_replace(F.regexp_extract(before, p, 1), r"\s+", " ") for p in (r"(\S+)\s*$", r"(\S+\s+\S+)\s*$")])
     mentions = (rows.select("doc_id", "text_hash", *FORMS, F.explode("candidates").alias("c"))
-                .select("doc_id", "text_hash", "c.start", "c.end", F.xxhash64("c.value").alias("value"), F.regexp_replace(words, r"\s+", " ").alias("context"),
+                .select("doc_id", "text_hash", "c.start", "c.end", F.xxhash64("c.value").alias("value"), contexts.alias("contexts"),
                         inside.alias("fixed"), F.col("c.value").rlike(RANDOM_STRING).alias("random"))
-                .where("context <> ''").withColumn("seed", F.col("fixed") | F.col("random")))
-    discovered = (mentions.where("not fixed").join(trusted_patterns(mentions), "context", "left_semi").select("doc_id", "text_hash", "start", "end").distinct()
+                .withColumn("seed", F.col("fixed") | F.col("random")))
+    in_context = mentions.select("value", "fixed", "seed", F.explode(F.array_distinct("contexts")).alias("context")).where("context <> ''")
+    # A value that is known from one place is marked at all others too.
+    known = (in_context.where("not fixed").join(trusted_patterns(in_context), "context", "left_semi").select("value")
+             .union(mentions.where("random and not fixed").select("value")).distinct())
+    discovered = (mentions.where("not fixed").join(known, "value", "left_semi").select("doc_id", "text_hash", "start", "end").distinct()
                   .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("id"))
                   .withColumnsRenamed({"doc_id": "found_in", "text_hash": "found_hash"}))
     joined = rows.join(discovered, rows["doc_id"].eqNullSafe(discovered["found_in"]) & (rows["text_hash"] == discovered["found_hash"]), "left")

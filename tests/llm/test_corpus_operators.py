@@ -225,3 +225,12 @@ def test_mix_meets_its_targets(spark):
     assert abs(share["web"] - 0.6) < 1e-6 and abs(rows[rows.lang == "en"].p.sum() / rows.p.sum() - 0.4) < 1e-6
     taken = source_mixing.sample_mix(docs, targets)
     assert taken.columns == docs.columns and abs(taken.count() - 4500) < 150
+
+
+def test_known_identifiers_are_marked_in_every_context(spark):
+    # Made-up keys and passwords.
+    key = hashlib.sha1(b"made up").hexdigest()
+    docs = [(k, f"{prose(k, 9)} {w} password: {hashlib.sha1(str(k).encode()).hexdigest()}") for k, w in enumerate(["my", "his", "her", "our"])]
+    docs += [(10, f"{key} came first"), (11, "their password: rk77-xy"), (12, "somebody typed rk77-xy again")]
+    rows = {r.doc_id: r.id for r in personal_data.find_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [[t[s.start:s.end] for s in rows[k]] for k, t in docs[4:]] == [[key], ["rk77-xy"], ["rk77-xy"]]
