@@ -22,7 +22,17 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: A document must keep this share of its characters.
 MIN_KEPT = 0.5
-#: What no line of running text holds. One pattern, so that a line is read once.
+#: Longer lines are paragraphs: one phrase or a few symbols don't condemn them.
+SHORT_LINE = 200
+#: A longer line goes if such runs cover this share of it.
+MAX_COVERED = 0.5
+RUNS = "|".join([
+    r"(?:[|»•][^|»•]{0,40}){3,}",
+    r"(?:[#*$%&<>{}=]{1,3}[^#*$%&<>{}=]{0,30}){4,}",
+    r"(?:!+[^!]{0,20}){4,}",
+    r"(?:^|\s)(\S++)(?:\s\1){3,}(?=\s|$)",
+])
+#: What no short line of running text holds. One pattern, so that a line is read once.
 FAILING_LINE = "|".join([
     r"(?:[|»•][^|»•]{0,40}){3}",  # navigation bars and tables
     r"(?:[#*$%&<>{}=]{1,3}[^#*$%&<>{}=]{0,30}){4}",  # markup and symbols
@@ -34,6 +44,11 @@ FAILING_LINE = "|".join([
 ])
 
 
+def _fails(line: Column) -> Column:
+    left = F.length(F.regexp_replace(line, RUNS, ""))
+    return F.when(F.length(line) <= SHORT_LINE, line.rlike(FAILING_LINE)).otherwise(left <= (1 - MAX_COVERED) * F.length(line))
+
+
 def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
@@ -73,7 +88,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeats = F.size(F.array_distinct("hashes")) < F.size("hashes")
     placed = F.sort_array(F.transform("hashes", lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))
     rows = rows.select("doc_id", "text", F.size("words").cast("long").alias("n_words"), "filled", F.when(repeats, placed).alias("placed"),
-                       F.array_join(F.filter("filled", lambda x: ~x.rlike(FAILING_LINE)), "\n").alias("clean_text"))
+                       F.array_join(F.filter("filled", lambda x: ~_fails(x)), "\n").alias("clean_text"))
     rows = rows.select(
         "doc_id", "n_words", F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
         _count(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),

@@ -234,3 +234,10 @@ def test_known_identifiers_are_marked_in_every_context(spark):
     docs += [(10, f"{key} came first"), (11, "their password: rk77-xy"), (12, "somebody typed rk77-xy again")]
     rows = {r.doc_id: r.id for r in personal_data.find_personal_data(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert [[t[s.start:s.end] for s in rows[k]] for k, t in docs[4:]] == [[key], ["rk77-xy"], ["rk77-xy"]]
+
+
+def test_long_lines_survive_a_phrase(spark):
+    money = " It cost $5 million, up from $4 million, 20% and 30% more, and cookies were served. "
+    docs = spark.createDataFrame([(1, prose(1, 300) + money + prose(2, 300)), (2, "Home | News | Shop | " * 40)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in quality_rules.judge_documents(docs).collect()}
+    assert rows[1].kept and "cookies" in rows[1].clean_text and rows[2].clean_text == ""
