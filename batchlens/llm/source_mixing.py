@@ -6,21 +6,21 @@ expected tokens meet the target share of every source, every language and
 every topic at once. Documents are then sampled by the probability of their
 cell and a hash of their id, so a rerun takes the same documents.
 
-Values that hold under ``MIN_SHARE`` of all tokens share one class, so there
-are at most 1 / MIN_SHARE + 1 classes a column whatever the corpus; only the
-table of cells leaves the executors and comes back as a broadcast.
+Every value has a target of its own, however small it is. A table of up to
+``LOCAL_CELLS`` cells is fitted in memory and comes back as a broadcast; a
+larger one is fitted where it is, by grouped sums joined back by value.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.datasets import read_table
 
-MIN_SHARE = 0.005
-OTHER = "(other)"
+LOCAL_CELLS = 100_000
 #: Natural shares are raised to this power: below one it lifts small sources over large ones.
 SMOOTHING = 0.8
 #: The share of all tokens that the sample takes.
@@ -81,8 +81,44 @@ def rake(tokens: np.ndarray, classes: list[np.ndarray], targets: list[np.ndarray
     return p
 
 
+def rake_table(cells: DataFrame, targets: dict[str, dict[str, float] | None], keep: float = KEEP, rounds: int = 500) -> DataFrame:
+    """``rake`` for cells that stay a table: the columns named in ``targets`` with mix_probability."""
+    spark = cells.sparkSession
+    total = cells.agg(F.sum("tokens")).first()[0]
+    wanted = {}
+    for name, given in targets.items():
+        held = cells.groupBy(name).agg(F.sum("tokens").alias("held"))
+        if given:
+            shares = spark.createDataFrame([(k, float(v)) for k, v in given.items()], f"`{name}` string, target double")
+            held = held.join(shares, name, "left").fillna(0.0, ["target"])
+        else:
+            held = held.withColumn("target", F.pow(F.col("held") / total, F.lit(SMOOTHING)))
+        held = held.checkpoint()
+        # Classes short of their target give all they have; the others share the rest by one scale.
+        scale, before = 0.0, -1
+        while True:
+            short = (F.col("target") > 0) & (F.col("target") * scale >= F.col("held"))
+            n, whole, rest = held.agg(F.count_if(short), F.sum(F.when(short, F.col("held")).otherwise(0.0)), F.sum(F.when(short, 0.0).otherwise(F.col("target")))).first()
+            if n == before or not rest:
+                break
+            scale, before = (keep * total - whole) / rest, n
+        wanted[name] = held.select(name, F.when(short, F.col("held")).otherwise(F.col("target") * scale).alias("wanted")).checkpoint()
+    fitted = cells.withColumn("mix_probability", F.lit(keep))
+    for _ in range(rounds):
+        fitted = fitted.withColumn("before", F.col("mix_probability"))
+        for name, table in wanted.items():
+            now = fitted.groupBy(name).agg(F.sum(F.col("mix_probability") * F.col("tokens")).alias("now"))
+            factor = now.join(table, name).select(name, (F.col("wanted") / F.greatest("now", F.lit(1e-300))).alias("factor"))
+            fitted = fitted.join(factor, name).withColumn("mix_probability", F.least(F.lit(1.0), F.col("mix_probability") * F.col("factor"))).drop("factor")
+        fitted = fitted.checkpoint()
+        if fitted.agg(F.max(F.abs(F.col("mix_probability") - F.col("before")))).first()[0] < 1e-9:
+            break
+        fitted = fitted.drop("before")
+    return fitted.select(*targets, "mix_probability")
+
+
 def add_probabilities(docs: DataFrame, columns: dict[str, Column], tokens: Column,
-                      targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+                      targets: dict[str, dict[str, float]] | None = None, local_cells: int = LOCAL_CELLS) -> DataFrame:
     """The documents with mix_<name> for each entry of ``columns``, mix_tokens and mix_probability.
 
     ``targets`` may give shares by value for a column; values without one get
@@ -92,20 +128,18 @@ def add_probabilities(docs: DataFrame, columns: dict[str, Column], tokens: Colum
     names = [f"mix_{name}" for name in columns]
     marked = docs.withColumns({f"mix_{k}": F.coalesce(v.cast("string"), F.lit("(none)")) for k, v in columns.items()} | {"mix_tokens": tokens})
     by_values = marked.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")).checkpoint()
-    total = by_values.agg(F.sum("tokens")).first()[0] or 0.0
-    for name in names:
-        wanted = set((targets or {}).get(name.removeprefix("mix_"), {}))
-        large = by_values.groupBy(name).agg(F.sum("tokens").alias("t")).where(F.col("t") >= MIN_SHARE * total).select(name).toPandas()[name]
-        own = F.col(name).isin(sorted(wanted | set(large))) if len(large) or wanted else F.lit(False)
-        marked, by_values = (x.withColumn(name, F.when(own, F.col(name)).otherwise(OTHER)) for x in (marked, by_values))
-    cells = by_values.groupBy(*names).agg(F.sum("tokens").alias("tokens")).toPandas().sort_values(names)
+    given = {name: (targets or {}).get(name.removeprefix("mix_")) for name in names}
+    if by_values.count() > local_cells:
+        return marked.join(rake_table(by_values, given), names)
+    cells = by_values.toPandas().sort_values(names)
+    total = max(cells["tokens"].sum(), 1.0)
     classes, shares = [], []
     for name in names:
-        values, code = np.unique(cells[name].to_numpy(str), return_inverse=True)
-        natural = np.bincount(code, cells["tokens"], minlength=len(values)) / max(total, 1.0)
-        given = (targets or {}).get(name.removeprefix("mix_")) or smoothed(dict(zip(values, natural)))
+        code, values = pd.factorize(cells[name], sort=True)
+        natural = np.bincount(code, cells["tokens"], minlength=len(values)) / total
+        wanted = given[name] or smoothed(dict(zip(values, natural)))
         classes.append(code)
-        shares.append(np.array([given.get(v, 0.0) for v in values], dtype=float))
+        shares.append(np.array([wanted.get(v, 0.0) for v in values], dtype=float))
     cells["mix_probability"] = rake(cells["tokens"].to_numpy(float), classes, shares)
     schema = ", ".join(f"`{n}` string" for n in names) + ", mix_probability double"
     table = docs.sparkSession.createDataFrame([tuple(r) for r in cells[[*names, "mix_probability"]].itertuples(index=False)], schema)

@@ -241,3 +241,12 @@ def test_long_lines_survive_a_phrase(spark):
     docs = spark.createDataFrame([(1, prose(1, 300) + money + prose(2, 300)), (2, "Home | News | Shop | " * 40)], "doc_id long, text string")
     rows = {r.doc_id: r for r in quality_rules.judge_documents(docs).collect()}
     assert rows[1].kept and "cookies" in rows[1].clean_text and rows[2].clean_text == ""
+
+
+def test_small_sources_keep_their_own_targets(spark):
+    docs = spark.range(3000).select(F.when(F.col("id") < 1000, "hot").otherwise(F.concat(F.lit("small"), F.col("id") % 1000)).alias("source"), (F.col("id") % 2).alias("lang"))
+    columns = {"source": F.col("source"), "lang": F.col("lang")}
+    for cells in (source_mixing.LOCAL_CELLS, 10):
+        rows = source_mixing.add_probabilities(docs, columns, F.lit(1.0), local_cells=cells).groupBy("source").agg(F.sum("mix_probability").alias("p")).toPandas()
+        hot = 1000 ** source_mixing.SMOOTHING / (1000 ** source_mixing.SMOOTHING + 1000 * 2 ** source_mixing.SMOOTHING)
+        assert len(rows) == 1001 and abs(rows.p.sum() - 2250) < 1e-3 and abs(rows.set_index("source").p["hot"] - 2250 * hot) < 1e-3
