@@ -147,12 +147,14 @@ def add_probabilities(docs: DataFrame, columns: dict[str, Column], tokens: Colum
 
 
 def document_probabilities(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
-    """``add_probabilities`` by source, language and form of the text, with ``mix_kept`` for the sampled documents.
+    """``add_probabilities`` by source, language and topic, with ``mix_kept`` for the sampled documents.
 
-    Null and empty texts are documents of one token. Rows that repeat an id
+    The topic is the column of that name; without one, the form of the text
+    stands for it. Null and empty texts are documents of one token. Rows that repeat an id
     and a text share their fate. An empty table gives no rows.
     """
-    marked = add_probabilities(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": text_form(F.col("text"))},
+    topic = F.col("topic") if "topic" in docs.columns else text_form(F.col("text"))
+    marked = add_probabilities(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": topic},
                                token_estimate(F.col("text")), targets)
     draw = F.pmod(F.xxhash64("doc_id", F.octet_length("text"), F.lit(SEED)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return marked.withColumn("mix_kept", draw < F.col("mix_probability"))

@@ -250,3 +250,9 @@ def test_small_sources_keep_their_own_targets(spark):
         rows = source_mixing.add_probabilities(docs, columns, F.lit(1.0), local_cells=cells).groupBy("source").agg(F.sum("mix_probability").alias("p")).toPandas()
         hot = 1000 ** source_mixing.SMOOTHING / (1000 ** source_mixing.SMOOTHING + 1000 * 2 ** source_mixing.SMOOTHING)
         assert len(rows) == 1001 and abs(rows.p.sum() - 2250) < 1e-3 and abs(rows.set_index("source").p["hot"] - 2250 * hot) < 1e-3
+
+
+def test_mix_uses_the_topics_of_the_documents(spark):
+    docs = spark.range(90).select(F.col("id").alias("doc_id"), F.lit(prose(1)).alias("text"), F.lit("en").alias("lang"), F.lit("web").alias("source"),
+                                  F.when(F.col("id") % 9 == 0, "law").otherwise("sport").alias("topic"))
+    assert {r.mix_topic for r in source_mixing.document_probabilities(docs).select("mix_topic").distinct().collect()} == {"law", "sport"}
