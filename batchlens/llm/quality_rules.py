@@ -26,11 +26,12 @@ MIN_KEPT = 0.5
 SHORT_LINE = 200
 #: A longer line goes if such runs cover this share of it.
 MAX_COVERED = 0.5
+# Possessive repeats: the matcher needs no stack for them, so a line may have any length.
 RUNS = "|".join([
-    r"(?:[|»•][^|»•]{0,40}){3,}",
-    r"(?:[#*$%&<>{}=]{1,3}[^#*$%&<>{}=]{0,30}){4,}",
-    r"(?:!+[^!]{0,20}){4,}",
-    r"(?:^|\s)(\S++)(?:\s\1){3,}(?=\s|$)",
+    r"(?:[|»•][^|»•]{0,40}+){3,}+",
+    r"(?:[#*$%&<>{}=][^#*$%&<>{}=]{0,30}+){4,}+",
+    r"(?:![^!]{0,20}+){4,}+",
+    r"(?:^|\s)(\S++)(?:\s\1(?=\s|$)){3,}+",
 ])
 #: What no short line of running text holds. One pattern, so that a line is read once.
 FAILING_LINE = "|".join([
