@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.datasets import read_table
+from batchlens.llm.remembered import Remembered
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-MAX_WORDS = 300_000
 MAX_PAIRS = 1_000_000
 # Characters of a long word that are searched at once.
 _AT_ONCE = 256
@@ -53,15 +53,15 @@ class _Fits(dict):
         return fits
 
 
-class PieceCodec(dict):
-    """Encodes and decodes texts; as a mapping it remembers the ids of words.
+class PieceCodec:
+    """Encodes and decodes texts.
 
     For models that merge by score, with byte fallback and without symbols
     defined by their users.
     """
 
     def __init__(self, model: bytes):
-        super().__init__()
+        self.ids_of_words = Remembered(self.encode_word)
         own = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.normalize = own.normalize
         ids = range(own.get_piece_size())
@@ -140,17 +140,13 @@ class PieceCodec(dict):
                 longest = self._longest(word, at)
         return path
 
-    def __missing__(self, word: str) -> bytes:
+    def encode_word(self, word: str) -> bytes:
+        """The token ids of a word, four bytes each."""
         known = self.ids_of
-        ids = b"".join([known.get(t) or array("i", [self.byte_ids[b] for b in t.encode()]).tobytes() for t in self.split(word)])
-        if len(word) < 64:
-            if len(self) >= MAX_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        return b"".join([known.get(t) or array("i", [self.byte_ids[b] for b in t.encode()]).tobytes() for t in self.split(word)])
 
     def encode(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self.words(self.normalize(text or "")))), dtype=np.int32)
+        return np.frombuffer(b"".join(map(self.ids_of_words.__getitem__, self.words(self.normalize(text or "")))), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids spell, without the space that encoding puts before the first word."""

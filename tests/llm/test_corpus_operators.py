@@ -256,3 +256,10 @@ def test_mix_uses_the_topics_of_the_documents(spark):
     docs = spark.range(90).select(F.col("id").alias("doc_id"), F.lit(prose(1)).alias("text"), F.lit("en").alias("lang"), F.lit("web").alias("source"),
                                   F.when(F.col("id") % 9 == 0, "law").otherwise("sport").alias("topic"))
     assert {r.mix_topic for r in source_mixing.document_probabilities(docs).select("mix_topic").distinct().collect()} == {"law", "sport"}
+
+
+def test_very_long_lines_are_judged(spark):
+    lines = ["Home | " * 150_000, "#$%&" * 250_000, "! " * 500_000, "word " * 200_000, " ".join(prose(k, 200) for k in range(900))]
+    docs = spark.createDataFrame([(k, line) for k, line in enumerate(lines)], "doc_id long, text string")
+    rows = {r.doc_id: r.clean_text for r in quality_rules.judge_documents(docs).collect()}
+    assert [rows[k] == "" for k in range(5)] == [True] * 4 + [False]
