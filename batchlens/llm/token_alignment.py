@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -38,6 +39,8 @@ PIECE_FILE = "piece_bpe_32k.model"
 FREQUENT_PAIRS = 1_000_000
 # A pair is one number: the first id above, the second one below these bits.
 _BITS = 32
+# Groups take several times the room of their text, so few texts are handed on together.
+_ROWS_AT_ONCE = 128
 # Spaces at which both tokenizers begin a new token, whatever stands around.
 _BORDER = re.compile(r"(?<=[^ ▁]) (?=[^\W_])")
 # Texts without these have such a border at every space.
@@ -143,16 +146,19 @@ def align_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     context = docs.sparkSession.sparkContext
     files = context.broadcast((_content(byte_level_path, BYTE_LEVEL_FILE), _content(piece_path, PIECE_FILE)))
 
-    @F.arrow_udf("struct<n_a: long, n_b: long, groups: string, links: array<long>>")
-    def align(texts: pa.Array) -> pa.Array:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(*files.value)
-        a, b, groups, links = zip(*[own.align(t.as_py()) for t in texts]) if len(texts) else ((), (), (), ())
-        ends = np.cumsum([0, *map(len, links)], dtype=np.int32)
-        pairs = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *links]))
-        return pa.StructArray.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(groups, pa.string()), pairs],
-                                          names=["n_a", "n_b", "groups", "links"])
-
-    return docs.select(F.col(id_col).alias("doc_id"), align.asNondeterministic()(F.col(text_col)).alias("own")).select("doc_id", "own.*")
+        for batch in batches:
+            ids, texts = batch.columns
+            for start in range(0, len(texts), _ROWS_AT_ONCE):
+                a, b, groups, links = zip(*[own.align(t.as_py()) for t in texts[start:start + _ROWS_AT_ONCE]])
+                ends = np.cumsum([0, *map(len, links)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([ids[start:start + _ROWS_AT_ONCE], pa.array(a, pa.int64()), pa.array(b, pa.int64()),
+                                                  pa.array(groups, pa.string()), pa.ListArray.from_arrays(ends, np.concatenate(links))],
+                                                 names=["doc_id", "n_a", "n_b", "groups", "links"])
+
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(align, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_a long, n_b long, groups string, links array<long>")
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
