@@ -13,6 +13,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def escape_text(text: Column, sep: str | None = None) -> Column:
+    """Text without line breaks (or ``sep``): these and backslashes become backslash sequences, so a text that holds none of them is unchanged."""
+    marks = {"\\": "\\\\", "\n": "\\n", "\r": "\\r"} | ({sep: "\\t"} if sep else {})
+    for plain, written in marks.items():
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def unescape_text(text: Column, sep: str | None = None) -> Column:
+    """The text that :func:`escape_text` was given."""
+    marks = {"\\n": "\n", "\\r": "\r"} | ({"\\t": sep} if sep else {})
+
+    def plain(part: Column) -> Column:
+        for written, character in marks.items():
+            part = F.replace(part, F.lit(written), F.lit(character))
+        return part
+
+    # Between two escaped backslashes, every other one begins a sequence.
+    parts = F.transform(F.split(text, r"\\\\", -1), plain)
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(parts, "\\")).otherwise(text)
+
+
 def extract_fields(lines: DataFrame, fields: Mapping[str, tuple[int, str]], sep: str = ",",
                    col: str = "line") -> DataFrame:
     """Typed columns picked by 0-based position from delimited lines.

@@ -61,9 +61,14 @@ def parse_local_timestamp(text: Column | str) -> Column:
     return F.when(t.rlike(_READABLE_SHAPE), t.try_cast("timestamp_ntz"))
 
 
+# Times are counted in microseconds of 64 bits: later and earlier milliseconds name no time.
+_LAST_MILLI = (1 << 63) // 1000 - 1
+
+
 def epoch_millis_expr(text_sql: str) -> str:
-    """SQL for the UTC time of epoch-millisecond text (NULL if not an integer)."""
-    return f"timestampadd(MILLISECOND, try_cast({text_sql} AS BIGINT), {_EPOCH_NTZ})"
+    """SQL for the UTC time of epoch-millisecond text (NULL if not an integer, or beyond any time)."""
+    number = f"try_cast({text_sql} AS BIGINT)"
+    return f"timestampadd(MILLISECOND, CASE WHEN {number} BETWEEN -{_LAST_MILLI} AND {_LAST_MILLI} THEN {number} END, {_EPOCH_NTZ})"
 
 
 def epoch_millis_to_ts(text: str) -> Column:

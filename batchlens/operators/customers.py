@@ -250,3 +250,32 @@ def buyer_retention(txns: DataFrame) -> DataFrame:
               .agg(F.count("*").alias("buyers")))
     whole = F.max("buyers").over(Window.partitionBy("cohort"))  # all of a cohort buy in its first month
     return counts.withColumn("pct", F.col("buyers") * F.lit(100.0) / whole)
+
+
+def category_sales(txns: DataFrame) -> DataFrame:
+    """Sales per category as stored, over transactions with a real date; null where no amount is known."""
+    dated = unique_txns(txns, "category", "txndate", "amount").where(us_date("txndate").isNotNull())
+    return dated.groupBy("category").agg(F.sum("amount").alias("sales"))
+
+
+def daily_buyer_summaries(txns: DataFrame, precision: int = 16) -> DataFrame:
+    """(day, buyers): a mergeable summary of the buyers of each day, of at most 2^``precision`` bytes.
+
+    Counts from merged summaries are off by 1.04 / sqrt(2^precision) on
+    average, 0.4 % by default. Copies of a transaction change nothing.
+    """
+    dated = txns.where(F.col("custno").isNotNull()).select(us_date("txndate").alias("day"), "custno").where("day is not null")
+    return dated.groupBy("day").agg(F.hll_sketch_agg("custno", precision).alias("buyers"))
+
+
+def buyers_in_days(summaries: DataFrame, first: str, last: str) -> DataFrame:
+    """About how many different buyers bought from ``first`` to ``last``, both included, from the stored summaries."""
+    days = summaries.where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return days.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("buyers")), F.lit(0)).alias("buyers"))
+
+
+def buyers_up_to_each_day(summaries: DataFrame, days: int = 30) -> DataFrame:
+    """(day, buyers) for each stored day: about how many bought on it or the ``days`` - 1 calendar days before it."""
+    counted = summaries.select(F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"), "buyers")
+    return (counted.join(summaries.select("day"), "day", "left_semi").groupBy("day")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyers")))

@@ -39,6 +39,11 @@ def _cost() -> Column:
     return F.coalesce(F.col("total_cost"), F.lit(0.0))
 
 
+def _exact(total: Column) -> Column:
+    """Amounts as decimals: their sum doesn't depend on the order of the rows, so equal sums compare equal."""
+    return F.sum(total.cast("decimal(28,6)"))
+
+
 def _key(name: str) -> Column:
     """The grouping key as reported: ids trimmed, other keys as stored."""
     return F.trim(F.col(name)).alias(name) if name in ("cust_id", "prod_id") else F.col(name)
@@ -115,9 +120,9 @@ def largest_sale(retail: DataFrame) -> DataFrame:
 
 def top_spender(retail: DataFrame) -> DataFrame:
     """Every customer whose summed sales equal the maximum (ties kept)."""
-    totals = retail.groupBy(_key("cust_id")).agg(F.sum(_sales()).alias("total"))
+    totals = retail.groupBy(_key("cust_id")).agg(_exact(_sales()).alias("total"))
     best = totals.agg(F.max("total")).scalar()
-    return totals.where(F.col("total") == best)
+    return totals.where(F.col("total") == best).withColumn("total", F.col("total").cast("double"))
 
 
 def monthly_largest_sale(retail: DataFrame) -> DataFrame:
@@ -147,11 +152,11 @@ def viable_by_age(retail: DataFrame, key: str, n: int = 3) -> DataFrame:
 def viable_products_by_age_dense(retail: DataFrame, n: int = 5) -> DataFrame:
     """Per age group (A-J, else 'others'), profitable products at the n highest distinct profits."""
     per = (retail.groupBy(age_code_group("age", "others").alias("age_group"), _key("prod_id"))
-           .agg((F.sum(_sales()) - F.sum(_cost())).alias("profit"))
+           .agg(_exact(_sales() - _cost()).alias("profit"))
            .where(F.col("profit") > 0))
     ranked = top_n_per_group(per, ["age_group"], [F.desc("profit")], n,
                              method="dense_rank", rank_col="rank")
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    return ranked.withColumns({"rank": F.col("rank").cast("int"), "profit": F.col("profit").cast("double")})
 
 
 def age_code_shards(retail: DataFrame) -> DataFrame:

@@ -87,3 +87,30 @@ def products_bought_together(lines: DataFrame, one_in_baskets: int = 2000, one_i
              .where(F.col("baskets") * one_in_holders >= F.col("holding")))
     return rules.select("product", "also_bought", "baskets", (F.col("baskets") / F.col("holding")).alias("confidence"),
                         (F.col("baskets") * F.lit(float(total)) / F.col("holding") / F.col("holding_other")).alias("lift"))
+
+
+def receipt_index(raw: DataFrame) -> DataFrame:
+    """(card, path, first_line, last_line, line_count): where the valid lines of each loyalty card stand.
+
+    Sorted by card in ranges, so that looking up one card skips most of a stored index.
+    """
+    valid = classify_lines(raw).where(F.col("status") == "valid")
+    index = valid.groupBy(F.col("cust_id").alias("card"), "path").agg(
+        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"), F.count("*").alias("line_count"))
+    return index.repartitionByRange("card", "path").sortWithinPartitions("card", "path")
+
+
+def receipts_of(index: DataFrame, folder: str, card: str) -> DataFrame:
+    """The valid lines (text column ``line``) of one card, read from the export files that the index lists for it.
+
+    Files lie under ``folder`` by their path in the index. Only the names of
+    the card's own files pass through the driver.
+    """
+    spark = index.sparkSession
+    files = [r.path for r in index.where(F.col("card") == card).select("path").collect()]
+    if not files:
+        return spark.createDataFrame([], "line string")
+    value = F.col("value")
+    lines = spark.read.text([f"{folder}/{path}" for path in files]).select(value.alias("path"), F.lit(0).cast("long").alias("line_no"), value.alias("line"))
+    typed = classify_lines(lines)  # it keeps the text of bad lines only, hence the second copy
+    return typed.where((F.col("status") == "valid") & (F.col("cust_id") == card)).select(F.col("path").alias("line"))

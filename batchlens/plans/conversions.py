@@ -87,7 +87,7 @@ def avro_to_json(spark: SparkSession, src: str, avro_schema: str, dst: str,
 def delimited_to_format(spark: SparkSession, src: str, schema: str, dst: str, fmt: str,
                         avro_schema: str | None = None) -> DataFrame:
     """Convert comma-separated text to ``avro``, ``orc`` or ``sequencefile``; returns the copy."""
-    rows = files.read_delimited(spark, src, schema)
+    rows = files.read_delimited(spark, src, schema, escaped=False)
     struct = T._parse_datatype_string(schema)
     if fmt == "avro":
         files.write_avro(rows, dst, avro_schema)
@@ -103,7 +103,7 @@ def delimited_to_format(spark: SparkSession, src: str, schema: str, dst: str, fm
 
 def read_export_tree(spark: SparkSession, src: str, schema: str) -> DataFrame:
     """Delimited files anywhere under ``src``, each with one header line."""
-    return files.read_delimited(spark, src, schema, header=True, recursive=True)
+    return files.read_delimited(spark, src, schema, header=True, recursive=True, escaped=False)
 
 
 # Field positions and types of the retail till export, one line per basket

@@ -19,7 +19,7 @@ from batchlens.operators import customers as ops
 from batchlens.operators.relational import count_rows, union_all
 from batchlens.session import fresh_database, fresh_dir
 from batchlens.sources.files import read_delimited, read_text_lines, write_delimited, write_text_lines
-from batchlens.sources import tables
+from batchlens.sources import colocated, tables
 
 TOP_CUSTOMERS_SCHEMA = ("custno BIGINT, firstname STRING, lastname STRING, age INT, "
                         "profession STRING, amt DOUBLE")
@@ -338,3 +338,22 @@ SELECT strftime(first, '%Y-%m') AS cohort, CAST(date_diff('month', first, month)
        count(*) AS buyers, 100.0 * count(*) / any_value(n) AS pct
 FROM a JOIN f USING (custno) JOIN n USING (first) GROUP BY first, month
 """
+
+
+def txn_customer_colocated_join(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions joined to their customers from tables stored for it: written once, then joined without a shuffle."""
+    db = fresh_database(spark, "colocated")
+    txns, custs = tables.qualified(db, "txnrecords"), tables.qualified(db, "custs")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    colocated.save_colocated(*_tc(spark, root), "custno", txns, custs, buckets)
+    return colocated.join_colocated(spark, txns, custs, "custno").select("txnno", "custno", "amount", "firstname", "lastname")
+
+
+TXN_CUSTOMER_COLOCATED_JOIN_SQL = TXN_CUSTOMER_INNER_JOIN_SQL
+
+
+def buyers_last_30_days(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary of the buyers per day, then count each day's last 30 days from the summaries alone."""
+    table = tables.qualified(fresh_database(spark, "buyers"), "daily_buyers")
+    ops.daily_buyer_summaries(read_table(spark, root, "txnrecords")).write.saveAsTable(table)
+    return ops.buyers_up_to_each_day(spark.table(table))

@@ -13,7 +13,10 @@ from batchlens.functions.udf import register_to_upper
 from batchlens.operators import text as ops
 from batchlens.operators.binary import dedupe_binary_files as dedupe_blobs
 from batchlens.operators.influence import mention_links, page_rank
-from batchlens.session import fresh_dir
+from batchlens.operators.likeness import similar_files, summarize_files
+from batchlens.operators.phrases import word_positions
+from batchlens.session import fresh_database, fresh_dir
+from batchlens.sources.tables import qualified
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -139,3 +142,24 @@ DEDUPE_BINARY_FILES_SQL = "SELECT md5(content) AS md5, min(path) AS path FROM fi
 def influential_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Accounts of the post feed scored by how much those who mention them are mentioned."""
     return page_rank(*mention_links(read_table(spark, root, "tweets")))
+
+
+def text_position_index(spark: SparkSession, root: str) -> DataFrame:
+    """Store every word of the text files with its positions, for phrase look-ups that don't scan the text."""
+    table = qualified(fresh_database(spark, "phrases"), "word_positions")
+    word_positions(_lines(spark, root)).write.saveAsTable(table)
+    return spark.table(table)
+
+
+TEXT_POSITION_INDEX_SQL = r"""
+WITH t AS (SELECT path, line_no, list_filter(regexp_split_to_array(lower(line), '[ \t\n\r\f]+'), lambda x: x <> '') AS words FROM text_lines),
+w AS (SELECT path, line_no, unnest(words) AS word, generate_subscripts(words, 1) AS k FROM t)
+SELECT word, path, line_no, list(k::INTEGER ORDER BY k) AS positions FROM w GROUP BY ALL
+"""
+
+
+def similar_image_files(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of image files that share most of their bytes, such as copies with another header."""
+    stored = fresh_dir(spark, "file_summaries")
+    summarize_files(read_table(spark, root, "file_blobs")).write.parquet(stored)
+    return similar_files(spark.read.parquet(stored))

@@ -65,3 +65,16 @@ SELECT r.product, also_bought, baskets, baskets / a.n AS confidence, (baskets /
 FROM r JOIN h a ON a.product = r.product JOIN h b ON b.product = also_bought, t
 WHERE baskets * 2000 >= t.n AND baskets * 10 >= a.n
 """
+
+
+def card_receipt_index(spark: SparkSession, root: str) -> DataFrame:
+    """Store which export files hold each loyalty card's lines, so that its receipts are found without reading all files."""
+    table = tables.qualified(fresh_database(spark, "receipts"), "receipt_index")
+    ops.receipt_index(read_table(spark, root, "retail_text")).write.saveAsTable(table)
+    return spark.table(table)
+
+
+CARD_RECEIPT_INDEX_SQL = _VALID_LINES_SQL.replace("path, line,", "path, line_no, line,").replace("SELECT path, trim(line", "SELECT path, line_no, trim(line") + """
+SELECT card, path, min(line_no) AS first_line, max(line_no) AS last_line, count(*) AS line_count
+FROM l WHERE valid GROUP BY card, path
+"""

@@ -4,17 +4,22 @@ Readers always take a declared schema. Writers refuse a target folder that
 already exists unless the caller passes ``mode='overwrite'`` (replace it) or
 ``mode='append'``; nothing is removed by default. Delimited output keeps
 leading and trailing spaces and writes NULL as a marker, so a value of spaces,
-an empty value and NULL stay distinguishable when read back.
+an empty value and NULL stay distinguishable when read back. Line breaks and
+backslashes inside values are written as backslash sequences: every line is a
+row, so files can be split, and any text comes back unchanged.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from batchlens.functions.records import escape_text, unescape_text
+
 # Spark's built-in Avro file format, addressed by class name so it resolves
 # without a separately deployed Avro package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -38,11 +43,17 @@ def _delimited_options(sep: str, multiline: bool) -> dict[str, str]:
     }
 
 
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    """The rows with ``change`` applied to every text column."""
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False,
                     mode: str = "errorifexists", compression: str | None = None) -> str:
-    """Write rows as delimited text; free text containing the separator or line
-    breaks is quoted, so it survives a round trip."""
-    writer = df.write.mode(mode).options(**_delimited_options(sep, False)).option("header", header)
+    """Write rows as delimited text, one line each. Text that holds the separator
+    is quoted; line breaks and backslashes in text are escaped."""
+    writer = _text_columns(df, escape_text).write.mode(mode).options(**_delimited_options(sep, False)).option("header", header)
     writer = writer.option("quoteAll", "false").option("escapeQuotes", "true")
     if compression:
         writer = writer.option("compression", compression)
@@ -51,16 +62,19 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str | T.StructType, sep: str = ",",
-                   header: bool = False, recursive: bool = False, multiline: bool = False) -> DataFrame:
+                   header: bool = False, recursive: bool = False, multiline: bool = False, escaped: bool = True) -> DataFrame:
     """Typed rows from delimited files under ``path``.
 
     ``header`` skips the first line of every file; ``recursive`` also reads
-    files in sub-folders. NULL markers and empty fields read as NULL.
+    files in sub-folders. NULL markers and empty fields read as NULL. Pass
+    ``escaped=False`` for files that :func:`write_delimited` did not write:
+    backslashes in them stand for themselves.
     """
     reader = spark.read.schema(schema).options(**_delimited_options(sep, multiline)).option("header", header)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.csv(path)
+    rows = reader.csv(path)
+    return _text_columns(rows, unescape_text) if escaped else rows
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -86,18 +100,26 @@ def spark_type_to_avro(dt: T.DataType):
     raise TypeError(f"no Avro mapping for {dt.simpleString()}")
 
 
-def avro_record_schema(schema: T.StructType, name: str, required: tuple[str, ...] = ()) -> str:
+def avro_record_schema(schema: T.StructType, name: str, required: tuple[str, ...] = (),
+                       former_names: Mapping[str, str] | None = None, defaults: Mapping[str, object] | None = None) -> str:
     """An Avro record schema (JSON text) for a Spark schema.
 
-    Fields are ``["null", T]`` unions unless listed in ``required``.
+    Fields are ``["null", T]`` unions unless listed in ``required``. To read
+    files written under earlier schemas too, ``former_names`` says what a
+    field was called and ``defaults`` what it holds where files lack it
+    (else NULL); numbers may have become wider.
     """
     fields = []
     for f in schema.fields:
         t = spark_type_to_avro(f.dataType)
         if f.name in required:
             fields.append({"name": f.name, "type": t})
+        elif f.name in (defaults or {}):  # a default is of the first type
+            fields.append({"name": f.name, "type": [t, "null"], "default": defaults[f.name]})
         else:
             fields.append({"name": f.name, "type": ["null", t], "default": None})
+        if f.name in (former_names or {}):
+            fields[-1]["aliases"] = [former_names[f.name]]
     return json.dumps({"type": "record", "name": name, "fields": fields})
 
 
@@ -109,7 +131,7 @@ def write_avro(df: DataFrame, path: str, avro_schema: str | None = None, mode: s
     return path
 
 
-def read_avro(spark: SparkSession, path: str, avro_schema: str | None = None) -> DataFrame:
+def read_avro(spark: SparkSession, path: str | list[str], avro_schema: str | None = None) -> DataFrame:
     reader = spark.read.format(AVRO)
     if avro_schema:
         reader = reader.option("avroSchema", avro_schema)
@@ -142,9 +164,10 @@ def delimited_record(df: DataFrame, sep: str = "\t", null_marker: str = NULL_MAR
     """Each row as one delimited string (column ``record``).
 
     NULL fields become ``null_marker`` so later fields never shift; values are
-    rendered with their plain string form.
+    rendered with their plain string form, with line breaks, backslashes and
+    separators in them escaped.
     """
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit(null_marker)) for c in df.columns]
+    parts = [F.coalesce(escape_text(F.col(f"`{c}`").cast("string"), sep), F.lit(null_marker)) for c in df.columns]
     return df.select(F.concat_ws(sep, *parts).alias("record"))
 
 
@@ -155,7 +178,7 @@ def parse_delimited_record(records: DataFrame, schema: T.StructType, sep: str =
     out = []
     for i, f in enumerate(schema.fields):
         raw = F.get(fields, i)
-        out.append(F.when(raw == null_marker, F.lit(None)).otherwise(raw).cast(f.dataType).alias(f.name))
+        out.append(F.when(raw == null_marker, F.lit(None)).otherwise(unescape_text(raw, sep)).cast(f.dataType).alias(f.name))
     return records.select(*out)
 
 
