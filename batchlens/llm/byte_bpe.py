@@ -155,12 +155,13 @@ class Transducer:
             return _packed((whole,))
         if len(self.states) > MAX_STATES:
             self._start()
-        state, ids, moves = 0, b"", self.moves
+        state, ids, moves = 0, [], self.moves
         for byte in piece:
             state, out = moves[state].get(byte) or self._move(state, byte)
             if out:
-                ids += out
-        return ids + self.endings[state]
+                ids.append(out)
+        ids.append(self.endings[state])
+        return b"".join(ids)
 
 
 class Codec(dict):

@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +84,11 @@ def marginals(scores: np.ndarray, real: np.ndarray, moves: np.ndarray) -> tuple[
     return both / (both + (1 - ahead) * (1 - back)), expected
 
 
+def _words(text: str) -> list[str]:
+    """The words of a text in lower case; one by one where that may change the text's length."""
+    return WORD.findall(text.lower()) if text.isascii() else [w.lower() for w in WORD.findall(text)]
+
+
 class WordScores(dict):
     """The log-odds of words, remembered up to a fixed number."""
 
@@ -115,7 +121,7 @@ class ToxicTagger:
 
     def tag(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """P(toxic) of every word of the texts, end to end, and each text's number of words."""
-        words = [WORD.findall(text.lower()) for text in texts]
+        words = [_words(text) for text in texts]
         lengths = np.array([len(w) for w in words], dtype=np.int64)
         if not lengths.sum():
             return np.empty(0), lengths
@@ -140,11 +146,8 @@ class ToxicTagger:
             own = p[end - n:end]
             spans = []
             if n and own.max() > 0.5:
-                lowered = text.lower()
-                if len(lowered) == len(text):  # else lower case has shifted the offsets
-                    lowered = text
-                found = [m.span() for m in WORD.finditer(lowered)]
-                spans = [{"start": found[i][0], "end": found[i][1]} for i in np.flatnonzero(own > 0.5)] if len(found) == n else []
+                found = [m.span() for m in WORD.finditer(text)]
+                spans = [{"start": found[i][0], "end": found[i][1]} for i in np.flatnonzero(own > 0.5)]
             yield float(score), spans
 
 
@@ -156,7 +159,7 @@ def _without_near_copies(texts: list[list[str]]) -> np.ndarray:
     seen: set[tuple[int, int]] = set()
     kept = []
     for i, words in enumerate(texts):
-        shingles = np.array([hash(x) for x in zip(words, words[1:], words[2:])] or [hash(tuple(words))], dtype=np.int64).view(np.uint64)
+        shingles = np.array([xxhash.xxh3_64_intdigest(" ".join(x)) for x in zip(words, words[1:], words[2:])] or [xxhash.xxh3_64_intdigest(" ".join(words))], dtype=np.uint64)
         lowest = {(k, int((shingles * np.uint64(odd)).min())) for k, odd in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))}
         if not lowest & seen:
             kept.append(i)
@@ -173,7 +176,7 @@ def fit_tagger(texts: list[str], toxic: np.ndarray, weight: np.ndarray | None =
     if toxic.all() or not toxic.any():
         return ToxicTagger(offset=-5.0)
     number: dict[str, int] = {}
-    spelled = [WORD.findall(t.lower()) for t in texts]
+    spelled = [_words(t) for t in texts]
     single = _without_near_copies(spelled)
     spelled, toxic = [spelled[i] for i in single], toxic[single]
     weight = np.ones(len(single)) if weight is None else np.asarray(weight, dtype=float)[single]

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -193,6 +194,8 @@ def test_toxic_words_are_found_on_held_out_texts():
     assert all((score >= 0.3) == label for (score, _), label in zip(judged, labels[400:]))
     (score, spans), = tagger.judge(["you are a Blarghead, sir"])
     assert spans == [{"start": 10, "end": 19}]
+    (_, spans), = tagger.judge(["İ you are a blarghead"])  # lower case makes the first letter longer
+    assert spans == [{"start": 12, "end": 21}]
 
 
 def test_forward_backward_matches_enumeration():
@@ -263,3 +266,14 @@ def test_very_long_lines_are_judged(spark):
     docs = spark.createDataFrame([(k, line) for k, line in enumerate(lines)], "doc_id long, text string")
     rows = {r.doc_id: r.clean_text for r in quality_rules.judge_documents(docs).collect()}
     assert [rows[k] == "" for k in range(5)] == [True] * 4 + [False]
+
+
+def test_long_pieces_take_time_in_proportion():
+    own, pick, took = byte_bpe.codec(byte_bpe.read_vocabulary()).transducer, random.Random(6), []
+    piece = "".join(pick.choice("aehtnrsil") for _ in range(1_000_000)).encode()
+    own.encode(piece)
+    for part in (piece[:250_000], piece):
+        start = time.process_time()
+        own.encode(part)
+        took.append(time.process_time() - start)
+    assert took[1] < 8 * took[0]
