@@ -50,11 +50,11 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text = _content(text_col)
     order = F.struct(F.col(id_col).isNull() if keep == "smallest" else F.col(id_col).isNotNull(), F.col(id_col))
     others = docs.select(F.unhex(F.md5(text)).alias("hash"), text.alias("content"), order.alias("place"),
-                         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col],
+                         F.struct(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("others"),
                                   F.col(text_col).isNull().alias("no_text")).alias("row"))
     best = others.groupBy("hash", "content").agg(pick_by("row", "place").alias("row"))
     return best.select(*[F.when(~F.col("row.no_text"), F.col("content")).alias(c) if c == text_col
-                         else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+                         else F.col(f"row.others.`{c}`").alias(c) for c in docs.columns])
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -161,8 +161,10 @@ def document_probabilities(docs: DataFrame, targets: dict[str, dict[str, float]]
 
 
 def sample_mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
-    """The sampled documents, their columns unchanged."""
-    return document_probabilities(docs, targets).where("mix_kept").select(*[f"`{c}`" for c in docs.columns])
+    """The sampled documents, their columns unchanged whatever their names."""
+    read = [c for c in ("doc_id", "text", "source", "lang", "topic") if c in docs.columns]
+    whole = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("document"), *read)
+    return document_probabilities(whole, targets).where("mix_kept").select("document.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -162,7 +162,9 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
     """The documents without the passages, in ``text_col``; ``removed_spans`` keeps their original offsets.
 
     Documents without passages stay as they are, with a null ``removed_spans``.
+    A column that already has this name is replaced.
     """
+    docs = docs.drop("removed_spans")
     spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans")).withColumnRenamed("doc_id", "spans_of")
     joined = docs.join(spans, docs[id_col] == spans["spans_of"], "left").drop("spans_of")
     text = F.col(text_col)
