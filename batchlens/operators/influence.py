@@ -27,7 +27,7 @@ def mention_links(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     said = (posts.where(F.col("user_screen_name").isNotNull())
             .select(F.lower("user_screen_name").alias("source"),
-                    F.regexp_extract_all(F.lower("text"), F.lit(_MENTION), F.lit(1)).alias("names")))
+                    F.transform(F.regexp_extract_all("text", F.lit(_MENTION), F.lit(1)), F.lower).alias("names")))
     mentions = said.select("source", F.explode("names").alias("target")).distinct()
     accounts = said.select(F.col("source").alias("account")).union(mentions.select("target")).distinct()
     return accounts, mentions.where("source <> target")
