@@ -6,12 +6,15 @@ more, stand in the same order earlier; every run of so many words is compared,
 so a passage is found from its first word to its last wherever it begins.
 Scripts without spaces are compared letter by letter.
 
-Most texts repeat little. So that not every run is shuffled, each run of
-``MIN_WORDS`` words first names the smallest digest of the shorter runs in it.
-Equal runs name the same one, and neighbours mostly share it, so only a few
-digests a line are counted. Runs whose digest occurs once are unique.
-
-The earliest document of a run is a minimum, combined before the shuffle, and
+So that not every run is shuffled, neighbouring runs are first compared
+together. Each run of ``MIN_WORDS`` words names the smallest digest of the
+shorter runs in it, its anchor. Neighbours mostly share it; they are a stretch.
+Inside a repeated passage, stretches are equal as a whole, and one row each is
+enough. Single runs are compared only where stretches with the same anchor
+differ, as they do at the ends of a passage, and only in the earliest document
+of each different stretch.
+
+The earliest document of a run or stretch is a minimum, combined before the shuffle, and
 is joined back to the occurrences, so a line that a third of all documents
 share can be split over many tasks.
 """
@@ -28,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.datasets import read_table
+from batchlens.llm.remembered import Remembered
+from batchlens.session import fresh_dir
 
 #: Shorter repeats inside lines (common phrases) stay.
 MIN_WORDS = 24
@@ -44,73 +49,142 @@ _KINDS[[c for c in range(0x3001) if chr(c).isspace()]] = _SPACE
 for _first, _last in _UNSPACED:
     _KINDS[_first:_last + 1] = _LETTER
 _WORD = re.compile("[{0}]|[^\\s{0}]+".format("".join(f"{chr(a)}-{chr(b)}" for a, b in _UNSPACED)))
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n + 1, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
+class _Runs:
+    """Digests of any runs of a text's words, each from two sums over the words before."""
+
+    def __init__(self, words: np.ndarray):
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_FACTOR, len(words))[:-1], dtype=np.uint64)])
+        self.inverse = _powers(_INVERSE, len(words))
 
+    def digests(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        mixed = (self.sums[end] - self.sums[begin]) * self.inverse[begin] + (end - begin).astype(np.uint64)
+        return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(_FACTOR)
 
-def _runs(words: np.ndarray, n: int) -> np.ndarray:
-    """A digest of every ``n`` words that follow one another."""
-    count = max(len(words) - n + 1, 0)
-    digests = words[:count].copy()
-    for k in range(1, n):
-        digests = digests * _FACTOR + words[k:k + count]
-    return digests
 
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` values that follow one another."""
+    low, reach = values, 1
+    while reach * 2 <= width:
+        low, reach = np.minimum(low[:-reach], low[reach:]), reach * 2
+    count = len(values) - width + 1
+    return np.minimum(low[:count], low[width - reach:width - reach + count])
 
-def _named(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Digests of the shorter runs, and for every run of ``min_words`` words the place of the smallest in it."""
+
+def _stretches(runs: _Runs, n_words: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of the stretches, their first runs, and the first run after each."""
+    if n_words < min_words:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     size = min(_SHORT, min_words)
-    short = _runs(words, size)
-    if len(words) < min_words:
-        return short, np.zeros(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(short, min_words - size + 1)
-    return short, windows.argmin(axis=1) + np.arange(len(windows))
+    at = np.arange(n_words - size + 1)
+    anchors = _smallest(runs.digests(at, at + size), min_words - size + 1)
+    begin = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+    return anchors[begin], begin, np.append(begin[1:], len(anchors))
 
 
 def _kinds(text: str) -> np.ndarray:
     return _KINDS[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
 
 
-def _lines(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Digests of the text's words, and of its lines that have any, with the number of words up to each line's end."""
+def _lines(text: str, digest_of: Remembered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digests of the text's words, two of each line that has any, and the number of words up to each line's end."""
     split = str.split if text.isascii() or not (_kinds(text) == _LETTER).any() else _WORD.findall
     by_line = [x for x in map(split, text.lower().split("\n")) if x]
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(by_line)), np.uint64)
+    words = np.fromiter(map(digest_of.__getitem__, chain.from_iterable(by_line)), np.uint64)
     ends = np.cumsum([0, *map(len, by_line)])
-    lines = np.fromiter((xxhash.xxh3_64_intdigest(words[a:b].tobytes(), 1) for a, b in zip(ends, ends[1:])), np.uint64, len(by_line))
-    return words, lines, ends
+    lines = b"".join(xxhash.xxh3_128_digest(words[a:b].tobytes()) for a, b in zip(ends, ends[1:]))
+    return words, np.frombuffer(lines, np.uint64).reshape(-1, 2), ends
+
+
+def _pairs(anchors: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """One number for each pair; only for use inside a text."""
+    return anchors * np.uint64(_FACTOR) ^ digests
+
+
+def _again(values: np.ndarray) -> np.ndarray:
+    """Whether the same value stands further ahead."""
+    again = np.ones(len(values), bool)
+    again[np.unique(values, return_index=True)[1]] = False
+    return again
 
 
-def digests_to_count(text: str, min_words: int = MIN_WORDS) -> np.ndarray:
-    """Digests of the text's lines and those that its runs name; one that stands at several places is listed twice."""
-    words, lines, _ = _lines(text)
-    short, named = _named(words, min_words)
-    digests, n = np.unique(np.concatenate([lines, short[np.unique(named)]]), return_counts=True)
-    return np.concatenate([digests, digests[n > 1]]).view(np.int64)
+def units_to_compare(text: str, digest_of: Remembered, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors and digests of the text's lines and stretches; one that stands at several places is listed twice."""
+    words, lines, _ = _lines(text, digest_of)
+    runs = _Runs(words)
+    anchors, begin, after = _stretches(runs, len(words), min_words)
+    anchors = np.concatenate([lines[:, 0], anchors])
+    digests = np.concatenate([lines[:, 1], runs.digests(begin, after + min_words - 1)])
+    _, first, n = np.unique(_pairs(anchors, digests), return_index=True, return_counts=True)
+    listed = np.concatenate([first, first[n > 1]])
+    return anchors[listed].view(np.int64), digests[listed].view(np.int64)
 
 
-def possible_repeats(text: str, counted: np.ndarray, min_words: int = MIN_WORDS) -> list[np.ndarray]:
-    """Lines and runs whose digests are in ``counted``, as columns.
+def possible_repeats(text: str, shared: pa.StructArray, digest_of: Remembered, min_words: int = MIN_WORDS) -> list:
+    """Repeats, and single runs that may be some, as columns.
 
-    They are: digest, offsets of the first character and after the last one,
-    the same in words (each ``LETTERS_A_WORD`` long, a letter of a script
-    without spaces 1), whether the text has had the digest before, and whether
-    it is a whole line.
+    ``shared`` lists the text's lines and stretches whose anchors occur
+    elsewhere: anchor, digest, the earliest document with it, whether that is
+    this one (``here``), and whether the anchor has other stretches
+    (``varied``). The columns are: anchor and digest of the first run (or of
+    the line), offsets of the first character and after the last one, the same
+    in words (each ``LETTERS_A_WORD`` long, a letter of a script without spaces
+    1), whether it is known to be a repeat, whether it is a whole line, and the
+    earliest document.
     """
-    words, lines, ends = _lines(text)
+    words, lines, ends = _lines(text, digest_of)
     kinds = _kinds(text)
     before, after = np.concatenate([[_SPACE], kinds[:-1]]), np.concatenate([kinds[1:], [_SPACE]])[:len(kinds)]
     starts = np.flatnonzero((kinds == _LETTER) | ((kinds == 0) & (before[:len(kinds)] != 0)))
     stops = np.flatnonzero((kinds == _LETTER) | ((kinds == 0) & (after != 0))) + 1
-    sizes = np.where(kinds[starts] == _LETTER, 1, LETTERS_A_WORD)
-    place = np.concatenate([[0], np.cumsum(sizes)])
-    whole = np.flatnonzero(np.isin(lines.view(np.int64), counted))
-    short, named = _named(words, min_words)
-    inside = np.flatnonzero(np.isin(short.view(np.int64), counted)[named])
-    digest = np.concatenate([lines[whole], _runs(words, min_words)[inside]]).view(np.int64)
-    first, last = np.concatenate([ends[whole], inside]), np.concatenate([ends[whole + 1], inside + min_words])
-    again = np.ones(len(digest), bool)
-    again[np.unique(digest, return_index=True)[1]] = False
-    return [digest, starts[first], stops[last - 1], place[first], place[last], again, np.arange(len(digest)) < len(whole)]
+    place = np.concatenate([[0], np.cumsum(np.where(kinds[starts] == _LETTER, 1, LETTERS_A_WORD))])
+
+    anchor, digest, here, varied = (shared.field(k).to_numpy(zero_copy_only=False) for k in ("anchor", "digest", "here", "varied"))
+    known_pairs = _pairs(anchor.view(np.uint64), digest.view(np.uint64))
+    order = np.argsort(known_pairs)
+
+    def listed(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        entry = order[np.searchsorted(known_pairs, pairs, sorter=order).clip(max=len(order) - 1)]
+        return entry, known_pairs[entry] == pairs
+
+    pairs = _pairs(lines[:, 0], lines[:, 1])
+    entry, found = listed(pairs)
+    whole = np.flatnonzero(found & (~here[entry] | _again(pairs)))
+    line_entry = entry[whole]
+
+    runs = _Runs(words)
+    anchors, begin, end = _stretches(runs, len(words), min_words)
+    pairs = _pairs(anchors, runs.digests(begin, end + min_words - 1))
+    entry, found = listed(pairs)
+    repeated = found & (~here[entry] | _again(pairs))
+    single = found & ~repeated & varied[entry]
+    # Repeated stretches as they are, the others run by run.
+    n = np.where(single, end - begin, repeated.astype(np.int64))
+    of = np.repeat(np.arange(len(begin)), n)
+    first = begin[of] + np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+    last = np.where(single[of], first + 1, end[of])
+    run = runs.digests(first, first + min_words)
+    known = repeated[of]
+    singles = np.flatnonzero(~known)
+    known[singles] = _again(_pairs(anchors[of[singles]], run[singles]))
+    # Repeats that follow one another are one.
+    opens = np.flatnonzero(~(known & np.append(False, known[:-1]) & (first == np.append(-1, last[:-1]))))
+    last = last[np.append(opens[1:], len(last))[:len(opens)] - 1] + min_words - 1
+    of, first, run, known = of[opens], first[opens], run[opens], known[opens]
+
+    first, last = np.concatenate([ends[whole], first]), np.concatenate([ends[whole + 1], last])
+    return [np.concatenate([lines[whole, 0], anchors[of]]).view(np.int64), np.concatenate([lines[whole, 1], run]).view(np.int64),
+            starts[first], stops[last - 1], place[first], place[last], np.concatenate([np.ones(len(whole), bool), known]),
+            np.arange(len(first)) < len(whole), shared.field("first").take(pa.array(np.concatenate([line_entry, entry[of]])))]
 
 
 def _list_array(own: list, values: pa.Array) -> pa.Array:
@@ -125,36 +199,52 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     beginning; it may be the same document. Null and empty texts have no
     passages. Rows that repeat an id are one document: they don't count as
     repeats of each other. Rows without an id are one document too, later than
-    all others.
+    all others. Intermediate tables are written to the shared folder.
     """
-    @F.arrow_udf("array<long>")
-    def count(texts: pa.Array) -> pa.Array:
-        own = [digests_to_count(t.as_py() or "", min_words) for t in texts]
-        return _list_array([len(x) for x in own], pa.array(np.concatenate([np.zeros(0, np.int64), *own])))
-
-    @F.arrow_udf("array<struct<digest: long, start: int, end: int, from: int, to: int, again: boolean, whole: boolean>>")
-    def locate(texts: pa.Array, counted: pa.Array) -> pa.Array:
-        own = [possible_repeats(t.as_py() or "", c.values.to_numpy(), min_words) for t, c in zip(texts, counted)]
-        kinds = {"digest": pa.int64(), "start": pa.int32(), "end": pa.int32(), "from": pa.int32(), "to": pa.int32(), "again": pa.bool_(), "whole": pa.bool_()}
-        columns = [np.concatenate(c) for c in zip(*own)] or [[]] * len(kinds)
-        return _list_array([len(x[0]) for x in own], pa.StructArray.from_arrays([pa.array(c).cast(k) if len(c) else pa.array([], k) for c, k in zip(columns, kinds.values())], names=list(kinds)))
+    spark, digest_of = docs.sparkSession, Remembered(xxhash.xxh3_64_intdigest, limit=100_000)
+    id_type = docs.schema[id_col].dataType.simpleString()
+
+    @F.arrow_udf("array<struct<anchor: long, digest: long>>")
+    def compare(texts: pa.Array) -> pa.Array:
+        own = [units_to_compare(t.as_py() or "", digest_of, min_words) for t in texts]
+        columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in (zip(*own) if own else ([], []))]
+        return _list_array([len(x[0]) for x in own], pa.StructArray.from_arrays(columns, names=["anchor", "digest"]))
+
+    @F.arrow_udf(f"array<struct<anchor: long, digest: long, start: int, end: int, from: int, to: int, known: boolean, whole: boolean, first: {id_type}>>")
+    def locate(texts: pa.Array, shared: pa.Array) -> pa.Array:
+        own = [possible_repeats(t.as_py() or "", s.values, digest_of, min_words) for t, s in zip(texts, shared)]
+        kinds = {"anchor": pa.int64(), "digest": pa.int64(), "start": pa.int32(), "end": pa.int32(), "from": pa.int32(), "to": pa.int32(),
+                 "known": pa.bool_(), "whole": pa.bool_(), "first": shared.type.value_type.field("first").type}
+        columns = [pa.concat_arrays([pa.array(x).cast(k) for x in c]) for c, k in zip(zip(*own), kinds.values())] or [pa.array([], k) for k in kinds.values()]
+        return _list_array([len(x[0]) for x in own], pa.StructArray.from_arrays(columns, names=list(kinds)))
+
+    def stored(rows: DataFrame, label: str) -> DataFrame:
+        path = fresh_dir(spark, label)
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    digests = texts.select("doc_id", F.explode(count("text")).alias("digest"))
-    several = digests.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    counted = digests.join(several, "digest").groupBy(F.col("doc_id").alias("counted_in")).agg(F.collect_set("digest").alias("counted"))
-    placed = texts.join(counted, F.col("doc_id").eqNullSafe(F.col("counted_in"))).select("doc_id", F.inline(locate("text", "counted")))
-
-    earliest = placed.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = F.col("again") | ~F.col("doc_id").eqNullSafe(F.col("first_doc_id"))
-    repeats = placed.join(earliest, "digest").where(later).drop("digest", "again")
+    units = texts.select("doc_id", F.inline(compare("text")))
+    several = units.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    shared = stored(units.join(several, "anchor"), "shared-stretches")
+    different = shared.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"))
+    varied = different.groupBy("anchor").agg((F.count("*") > 1).alias("varied"))
+    entry = F.struct("anchor", "digest", "first", F.col("doc_id").eqNullSafe(F.col("first")).alias("here"), "varied")
+    by_text = (shared.join(different.join(varied, "anchor"), ["anchor", "digest"])
+               .groupBy(F.col("doc_id").alias("shared_in")).agg(F.collect_set(entry).alias("shared")))
+    placed = stored(texts.join(by_text, F.col("doc_id").eqNullSafe(F.col("shared_in"))).select("doc_id", F.inline(locate("text", "shared"))), "possible-repeats")
+
+    earliest = (placed.groupBy("anchor", "digest").agg(F.min("first").alias("first_doc_id"), F.count("*").alias("n"), F.max("known").alias("any_known"))
+                .where("n > 1 or any_known").drop("n", "any_known"))
+    later = F.col("known") | ~F.col("doc_id").eqNullSafe(F.col("first_doc_id"))
+    repeats = placed.join(earliest, ["anchor", "digest"]).where(later).select("doc_id", "start", "end", "from", "to", "whole", "first_doc_id")
     in_order = Window.partitionBy("doc_id").orderBy("from", "to")
     reach = F.max("to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = repeats.withColumn("begins", (F.col("from") > F.coalesce(reach, F.lit(-1))).cast("int")).withColumn("run", F.sum("begins").over(in_order))
     size = F.max("to") - F.min("from")
     return (runs.groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.ceil(size / LETTERS_A_WORD).alias("n_words"),
-                 F.min_by("first_doc_id", "from").alias("first_doc_id"), (F.max("whole") | (size >= LETTERS_A_WORD * min_words)).alias("goes"))
+                 F.min_by("first_doc_id", F.struct("from", "first_doc_id")).alias("first_doc_id"), (F.max("whole") | (size >= LETTERS_A_WORD * min_words)).alias("goes"))
             .where("goes").drop("run", "goes"))
 
 

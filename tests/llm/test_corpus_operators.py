@@ -277,3 +277,38 @@ def test_long_pieces_take_time_in_proportion():
         own.encode(part)
         took.append(time.process_time() - start)
     assert took[1] < 8 * took[0]
+
+
+def test_passages_match_brute_force(spark):
+    """Every word of a line or of a run of 12 words that stood earlier, and no other, over texts that share much."""
+    pick, n = random.Random(11), 12
+    parts = [[pick.choice("abcdefgh") + str(pick.randrange(30)) for _ in range(pick.randrange(4, 60))] for _ in range(25)]
+    texts = []
+    for _ in range(150):
+        words = [w for _ in range(pick.randrange(0, 6)) for w in pick.choice(parts) + [pick.choice(["\n", "x" + str(pick.randrange(9))])]]
+        for _ in range(pick.randrange(0, 3)):
+            if words:
+                words[pick.randrange(len(words))] = pick.choice(["changed", "\n"])
+        texts.append(" ".join(words))
+    texts += [texts[3], texts[8], "again and " * 60, "again and " * 45 + "stop", None, ""]
+    seen, expected = {}, {}
+    for doc, text in enumerate(texts):
+        lines = [line.split() for line in (text or "").split("\n") if line.split()]
+        words = [w for line in lines for w in line]
+        ends = np.cumsum([0, *map(len, lines)]).tolist()
+        spans = [(a, b, "line") for a, b in zip(ends, ends[1:])] + [(k, k + n, "run") for k in range(len(words) - n + 1)]
+        for a, b, kind in spans:
+            key = (kind, *words[a:b])
+            if key in seen:
+                expected.setdefault(doc, {}).update(dict.fromkeys(range(a, b)))
+            seen.setdefault(key, doc)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in substring_dedup.repeated_passages(rows, min_words=n).collect():
+        ahead = len(texts[r.doc_id][:r.start].split())
+        size = len(texts[r.doc_id][r.start:r.end].split())
+        assert r.n_words == size and r.first_doc_id <= r.doc_id
+        beginning = tuple(texts[r.doc_id][r.start:r.end].split()[:n])
+        assert r.first_doc_id == seen.get(("run", *beginning), r.first_doc_id) or size < n or "\n" in texts[r.doc_id][r.start:r.end]
+        found.setdefault(r.doc_id, set()).update(range(ahead, ahead + size))
+    assert found == {k: set(v) for k, v in expected.items()}
