@@ -11,8 +11,8 @@ together. Each run of ``MIN_WORDS`` words names the smallest digest of the
 shorter runs in it, its anchor. Neighbours mostly share it; they are a stretch.
 Inside a repeated passage, stretches are equal as a whole, and one row each is
 enough. Single runs are compared only where stretches with the same anchor
-differ, as they do at the ends of a passage, and only in the earliest document
-of each different stretch.
+differ, as they do at the ends of a passage, or where a stretch repeats itself,
+and only in the earliest document of each different stretch.
 
 The earliest document of a run or stretch is a minimum, combined before the shuffle, and
 is joined back to the occurrences, so a line that a third of all documents
@@ -117,15 +117,31 @@ def _again(values: np.ndarray) -> np.ndarray:
     return again
 
 
+def _repeating(runs: _Runs, begin: np.ndarray, end: np.ndarray, min_words: int) -> np.ndarray:
+    """Whether a stretch has a run that stands further ahead, as in one word said again and again."""
+    if not len(begin):
+        return np.zeros(0, bool)
+    at = np.arange(end[-1])
+    own = runs.digests(at, at + min_words)
+    ordered = np.sort(own)
+    if not (ordered[1:] == ordered[:-1]).any():
+        return np.zeros(len(begin), bool)
+    return np.logical_or.reduceat(_again(own), begin)
+
+
 def units_to_compare(text: str, digest_of: Remembered, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors and digests of the text's lines and stretches; one that stands at several places is listed twice."""
+    """Anchors and digests of the text's lines and stretches.
+
+    One that stands at several places, or repeats itself, is listed twice.
+    """
     words, lines, _ = _lines(text, digest_of)
     runs = _Runs(words)
     anchors, begin, after = _stretches(runs, len(words), min_words)
     anchors = np.concatenate([lines[:, 0], anchors])
     digests = np.concatenate([lines[:, 1], runs.digests(begin, after + min_words - 1)])
     _, first, n = np.unique(_pairs(anchors, digests), return_index=True, return_counts=True)
-    listed = np.concatenate([first, first[n > 1]])
+    repeating = np.concatenate([np.zeros(len(lines), bool), _repeating(runs, begin, after, min_words)])
+    listed = np.concatenate([first, first[(n > 1) | repeating[first]]])
     return anchors[listed].view(np.int64), digests[listed].view(np.int64)
 
 
@@ -166,7 +182,7 @@ def possible_repeats(text: str, shared: pa.StructArray, digest_of: Remembered, m
     pairs = _pairs(anchors, runs.digests(begin, end + min_words - 1))
     entry, found = listed(pairs)
     repeated = found & (~here[entry] | _again(pairs))
-    single = found & ~repeated & varied[entry]
+    single = found & ~repeated & (varied[entry] | _repeating(runs, begin, end, min_words))
     # Repeated stretches as they are, the others run by run.
     n = np.where(single, end - begin, repeated.astype(np.int64))
     of = np.repeat(np.arange(len(begin)), n)

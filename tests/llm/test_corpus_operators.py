@@ -290,7 +290,7 @@ def test_passages_match_brute_force(spark):
             if words:
                 words[pick.randrange(len(words))] = pick.choice(["changed", "\n"])
         texts.append(" ".join(words))
-    texts += [texts[3], texts[8], "again and " * 60, "again and " * 45 + "stop", None, ""]
+    texts += [texts[3], texts[8], "again and " * 60, "again and " * 45 + "stop", "only here " * 40, "thirteen " * 13, None, ""]
     seen, expected = {}, {}
     for doc, text in enumerate(texts):
         lines = [line.split() for line in (text or "").split("\n") if line.split()]
