@@ -21,9 +21,6 @@ share can be split over many tasks.
 
 from __future__ import annotations
 
-import re
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -31,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.datasets import read_table
-from batchlens.llm.remembered import Remembered
 from batchlens.session import fresh_dir
 
 #: Shorter repeats inside lines (common phrases) stay.
@@ -48,27 +44,38 @@ _KINDS = np.zeros(0x110000, np.uint8)
 _KINDS[[c for c in range(0x3001) if chr(c).isspace()]] = _SPACE
 for _first, _last in _UNSPACED:
     _KINDS[_first:_last + 1] = _LETTER
-_WORD = re.compile("[{0}]|[^\\s{0}]+".format("".join(f"{chr(a)}-{chr(b)}" for a, b in _UNSPACED)))
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def _mixed(values: np.ndarray) -> np.ndarray:
+    return (values ^ (values >> np.uint64(32))) * np.uint64(_FACTOR)
+
+
+def _new_powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n + 1, base, np.uint64)
     powers[0] = 1
     return np.cumprod(powers)
 
 
+# Enough for most texts.
+_FIRST_POWERS = {base: _new_powers(base, 1 << 15) for base in (_FACTOR, _INVERSE)}
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    first = _FIRST_POWERS[base]
+    return first[:n + 1] if n < len(first) else _new_powers(base, n)
+
+
 class _Runs:
-    """Digests of any runs of a text's words, each from two sums over the words before."""
+    """Digests of any runs of a text's words, or of its characters, each from two sums over those before."""
 
     def __init__(self, words: np.ndarray):
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_FACTOR, len(words))[:-1], dtype=np.uint64)])
         self.inverse = _powers(_INVERSE, len(words))
 
     def digests(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        mixed = (self.sums[end] - self.sums[begin]) * self.inverse[begin] + (end - begin).astype(np.uint64)
-        return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(_FACTOR)
+        return _mixed((self.sums[end] - self.sums[begin]) * self.inverse[begin] + (end - begin).astype(np.uint64))
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -91,16 +98,22 @@ def _stretches(runs: _Runs, n_words: int, min_words: int) -> tuple[np.ndarray, n
     return anchors[begin], begin, np.append(begin[1:], len(anchors))
 
 
-def _kinds(text: str) -> np.ndarray:
-    return _KINDS[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+def _characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _borders(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin, and the places after their ends."""
+    letter, other = kinds == _LETTER, np.concatenate([[False], kinds == 0, [False]])
+    return np.flatnonzero(letter | (other[1:-1] & ~other[:-2])), np.flatnonzero(letter | (other[1:-1] & ~other[2:])) + 1
 
 
-def _lines(text: str, digest_of: Remembered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _lines(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Digests of the text's words, two of each line that has any, and the number of words up to each line's end."""
-    split = str.split if text.isascii() or not (_kinds(text) == _LETTER).any() else _WORD.findall
-    by_line = [x for x in map(split, text.lower().split("\n")) if x]
-    words = np.fromiter(map(digest_of.__getitem__, chain.from_iterable(by_line)), np.uint64)
-    ends = np.cumsum([0, *map(len, by_line)])
+    characters = _characters(text.lower())
+    starts, stops = _borders(_KINDS[characters])
+    words = _Runs(_mixed(characters * np.uint64(_FACTOR))).digests(starts, stops)
+    ends = np.unique(np.concatenate([[0], np.searchsorted(starts, np.flatnonzero(characters == ord("\n"))), [len(words)]]))
     lines = b"".join(xxhash.xxh3_128_digest(words[a:b].tobytes()) for a, b in zip(ends, ends[1:]))
     return words, np.frombuffer(lines, np.uint64).reshape(-1, 2), ends
 
@@ -129,12 +142,12 @@ def _repeating(runs: _Runs, begin: np.ndarray, end: np.ndarray, min_words: int)
     return np.logical_or.reduceat(_again(own), begin)
 
 
-def units_to_compare(text: str, digest_of: Remembered, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+def units_to_compare(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Anchors and digests of the text's lines and stretches.
 
     One that stands at several places, or repeats itself, is listed twice.
     """
-    words, lines, _ = _lines(text, digest_of)
+    words, lines, _ = _lines(text)
     runs = _Runs(words)
     anchors, begin, after = _stretches(runs, len(words), min_words)
     anchors = np.concatenate([lines[:, 0], anchors])
@@ -145,7 +158,7 @@ def units_to_compare(text: str, digest_of: Remembered, min_words: int = MIN_WORD
     return anchors[listed].view(np.int64), digests[listed].view(np.int64)
 
 
-def possible_repeats(text: str, shared: pa.StructArray, digest_of: Remembered, min_words: int = MIN_WORDS) -> list:
+def possible_repeats(text: str, shared: pa.StructArray, min_words: int = MIN_WORDS) -> list:
     """Repeats, and single runs that may be some, as columns.
 
     ``shared`` lists the text's lines and stretches whose anchors occur
@@ -157,11 +170,9 @@ def possible_repeats(text: str, shared: pa.StructArray, digest_of: Remembered, m
     1), whether it is known to be a repeat, whether it is a whole line, and the
     earliest document.
     """
-    words, lines, ends = _lines(text, digest_of)
-    kinds = _kinds(text)
-    before, after = np.concatenate([[_SPACE], kinds[:-1]]), np.concatenate([kinds[1:], [_SPACE]])[:len(kinds)]
-    starts = np.flatnonzero((kinds == _LETTER) | ((kinds == 0) & (before[:len(kinds)] != 0)))
-    stops = np.flatnonzero((kinds == _LETTER) | ((kinds == 0) & (after != 0))) + 1
+    words, lines, ends = _lines(text)
+    kinds = _KINDS[_characters(text)]
+    starts, stops = _borders(kinds)
     place = np.concatenate([[0], np.cumsum(np.where(kinds[starts] == _LETTER, 1, LETTERS_A_WORD))])
 
     anchor, digest, here, varied = (shared.field(k).to_numpy(zero_copy_only=False) for k in ("anchor", "digest", "here", "varied"))
@@ -217,18 +228,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeats of each other. Rows without an id are one document too, later than
     all others. Intermediate tables are written to the shared folder.
     """
-    spark, digest_of = docs.sparkSession, Remembered(xxhash.xxh3_64_intdigest, limit=100_000)
+    spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType.simpleString()
 
     @F.arrow_udf("array<struct<anchor: long, digest: long>>")
     def compare(texts: pa.Array) -> pa.Array:
-        own = [units_to_compare(t.as_py() or "", digest_of, min_words) for t in texts]
+        own = [units_to_compare(t.as_py() or "", min_words) for t in texts]
         columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *c])) for c in (zip(*own) if own else ([], []))]
         return _list_array([len(x[0]) for x in own], pa.StructArray.from_arrays(columns, names=["anchor", "digest"]))
 
     @F.arrow_udf(f"array<struct<anchor: long, digest: long, start: int, end: int, from: int, to: int, known: boolean, whole: boolean, first: {id_type}>>")
     def locate(texts: pa.Array, shared: pa.Array) -> pa.Array:
-        own = [possible_repeats(t.as_py() or "", s.values, digest_of, min_words) for t, s in zip(texts, shared)]
+        own = [possible_repeats(t.as_py() or "", s.values, min_words) for t, s in zip(texts, shared)]
         kinds = {"anchor": pa.int64(), "digest": pa.int64(), "start": pa.int32(), "end": pa.int32(), "from": pa.int32(), "to": pa.int32(),
                  "known": pa.bool_(), "whole": pa.bool_(), "first": shared.type.value_type.field("first").type}
         columns = [pa.concat_arrays([pa.array(x).cast(k) for x in c]) for c, k in zip(zip(*own), kinds.values())] or [pa.array([], k) for k in kinds.values()]
@@ -240,7 +251,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return spark.read.parquet(path)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    units = texts.select("doc_id", F.inline(compare("text")))
+    # Read twice, worked out once.
+    units = stored(texts.select("doc_id", compare("text").alias("units")), "stretches").select("doc_id", F.inline("units"))
     several = units.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     shared = stored(units.join(several, "anchor"), "shared-stretches")
     different = shared.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"))

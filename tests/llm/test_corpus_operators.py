@@ -149,6 +149,21 @@ def test_passages_inside_lines_go_from_first_to_last_word(spark):
     assert all(shared[k - 500] in texts[k][r.start:r.end] for k, r in found.items())
 
 
+def test_passages_take_each_text_twice(spark):
+    """Once to find what it shares, once to place it; every further time costs as much again."""
+    taken = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        taken.add(1)
+        return text
+
+    passage = prose(7, 60)
+    docs = spark.createDataFrame([(k, prose(20 + k) + "\n" + passage) for k in range(10)], "doc_id long, text string")
+    assert substring_dedup.repeated_passages(docs.select("doc_id", counted("text").alias("text"))).count() == 9
+    assert taken.value == 20
+
+
 def test_passages_without_spaces_go(spark):
     # Made-up strings of Han and Thai letters.
     letters = lambda seed, n, first: "".join(chr(first + random.Random(seed * 1000 + k).randrange(40)) for k in range(n))
