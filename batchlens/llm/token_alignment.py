@@ -7,7 +7,8 @@ themselves then tell where each one ends. Places where tokens of both end cut
 the text into groups, and the two tokens that end there are linked.
 
 Both tokenizers begin a new token at a space before a letter or digit, so a
-text is aligned word by word and frequent words only once in each task. How
+text is aligned word by word and frequent words only once in each task. Words
+not met before are encoded together, many in one call of each tokenizer. How
 often two ids are linked is counted over all documents. The most frequent
 pairs, a bounded number, are joined to the links where they are; the rest
 meet by a shuffle.
@@ -17,10 +18,8 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +40,8 @@ FREQUENT_PAIRS = 1_000_000
 _BITS = 32
 # Groups take several times the room of their text, so few texts are handed on together.
 _ROWS_AT_ONCE = 128
+# So many new words at most are encoded together.
+_WORDS_AT_ONCE = 1000
 # Spaces at which both tokenizers begin a new token, whatever stands around.
 _BORDER = re.compile(r"(?<=[^ ▁]) (?=[^\W_])")
 # Texts without these have such a border at every space.
@@ -58,7 +59,8 @@ class Aligner:
     """Aligns texts word by word."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        self.words = Remembered(self.align_word)
+        self.new: dict[str, tuple[str, bytes, int]] = {}
+        self.words = Remembered(self._align_word)
         self.first = tokenizers.Tokenizer.from_buffer(byte_level)
         self.first.encode_special_tokens = True  # their strings in a text are plain text
         shown = _shown_bytes()
@@ -68,56 +70,69 @@ class Aligner:
             self.first_bytes[i] = bytes(map(shown.__getitem__, token)) if set(token) <= shown.keys() else token.encode()
         self.second = own = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.second_bytes = [own.id_to_piece(i).replace("▁", " ").encode() for i in range(own.get_piece_size())]
-        self.single = {i for i in range(own.get_piece_size()) if own.is_byte(i)}
-        for i in self.single:
+        self.single = np.array([own.is_byte(i) for i in range(own.get_piece_size())])
+        for i in np.flatnonzero(self.single).tolist():
             self.second_bytes[i] = bytes([int(own.id_to_piece(i)[3:5], 16)])
+        self.first_sizes, self.second_sizes = (np.array([len(x) for x in tokens]) for tokens in (self.first_bytes, self.second_bytes))
 
-    def _first_ends(self, word: str, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
+    def _first_ends(self, text: str, ids: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
         """Where tokens end, in bytes, from their spans in characters."""
-        if word.isascii():
-            return [end for _, end in spans]
-        place = [0, *accumulate(len(c.encode()) for c in word)]
-        ends, at = [], 0
-        for token, (_, end), (following, _) in zip(ids, spans, [*spans[1:], (len(word), 0)]):
-            # A character that goes on in the next token: count on by this token's own bytes.
-            at = place[end] if following >= end else at + len(self.first_bytes[token])
-            ends.append(at)
-        return ends
-
-    def _second_ends(self, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
+        begin, end = np.array(spans).T
+        if text.isascii():
+            return end
+        code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        place = np.cumsum(np.concatenate([[0], 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)]))
+        # A character that goes on in the next token: the tokens' own bytes tell.
+        return np.where(np.append(begin[1:] < end[:-1], False), np.cumsum(self.first_sizes[ids]), place[end])
+
+    def _second_ends(self, ids: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
         """Where tokens end, in bytes, from their spans in the text behind the first space."""
-        if self.single.isdisjoint(ids):
-            return [end + 1 for _, end in spans]
-        ends, at = [], 0
-        for token, (_, end) in zip(ids, spans):  # the spans of single bytes show only their character
-            at = at + 1 if token in self.single else end + 1
-            ends.append(at)
-        return ends
-
-    def align_word(self, word: str) -> tuple[str, bytes, int] | None:
-        """Groups, links and token counts of a word with a space before it; None if a tokenizer changes its bytes."""
-        plain, first = word.encode(), self.first.encode(" " + word, add_special_tokens=False)
+        end = np.array([end for _, end in spans]) + 1
+        # The spans of single bytes show only their character.
+        return np.where(self.single[ids], np.cumsum(self.second_sizes[ids]), end)
+
+    def align_words(self, words: list[str]) -> list[tuple[str, bytes, int]] | None:
+        """Groups, links and token counts of each word with a space before it; None if a tokenizer changes any word's bytes.
+
+        Both tokenizers must begin a new token at each word, as where ``align`` cuts a text.
+        """
+        text = " ".join(words)
+        plain, first = text.encode(), self.first.encode(" " + text, add_special_tokens=False)
         second = self.second.encode(plain, return_type="offset_mapping")
         a, b = first.ids, second["ids"]
         if not b"".join([self.first_bytes[i] for i in a]) == b"".join([self.second_bytes[i] for i in b]) == b" " + plain:
             return None
-        upto = dict(zip(self._second_ends(b, second["offsets"]), range(1, len(b) + 1)))
-        groups, links, i, j = [], [], 0, 0
-        for k, end in enumerate(self._first_ends(" " + word, a, first.offsets), 1):
-            if end in upto:
-                n = upto[end]
-                groups.append(f"{a[i]}|{b[j]}" if k - i == n - j == 1 else ",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:n])))
-                links.append(a[k - 1] << _BITS | b[n - 1])
-                i, j = k, n
-        return ";".join(groups), array("q", links).tobytes(), len(a) << _BITS | len(b)
+        a_ids, b_ids = np.array(a), np.array(b)
+        ends, k, n = np.intersect1d(self._first_ends(" " + text, a_ids, first.offsets), self._second_ends(b_ids, second["offsets"]),
+                                    assume_unique=True, return_indices=True)
+        links = a_ids[k] << _BITS | b_ids[n]
+        groups, i, j = [], 0, 0
+        for k_end, n_end in zip((k + 1).tolist(), (n + 1).tolist()):
+            groups.append(f"{a[i]}|{b[j]}" if k_end - i == n_end - j == 1 else ",".join(map(str, a[i:k_end])) + "|" + ",".join(map(str, b[j:n_end])))
+            i, j = k_end, n_end
+        upto = np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in words]), "right")
+        counts = np.diff((k + 1 << _BITS | n + 1)[upto - 1], prepend=0).tolist()
+        upto = upto.tolist()
+        return [(";".join(groups[x:y]), links[x:y].tobytes(), count) for x, y, count in zip([0, *upto], upto, counts)]
+
+    def _align_word(self, word: str) -> tuple[str, bytes, int]:
+        return self.new[word] if word in self.new else self.align_words([word])[0]
 
     def align(self, text: str | None) -> tuple[int, int, str, np.ndarray]:
         """Token counts of both, groups and links of a text; nothing if it is empty or a tokenizer changes its bytes."""
-        words = [] if not text else _BORDER.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
-        found = list(map(self.words.__getitem__, words))
-        if not found or None in found:
-            return 0, 0, "", np.empty(0, np.int64)
-        groups, links, counts = zip(*found)
+        nothing = 0, 0, "", np.empty(0, np.int64)
+        if not text:
+            return nothing
+        words = _BORDER.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+        missing = [w for w in dict.fromkeys(words) if w not in self.words and w not in self.words.before]
+        self.new = {}
+        for start in range(0, len(missing), _WORDS_AT_ONCE):
+            part = missing[start:start + _WORDS_AT_ONCE]
+            aligned = self.align_words(part)
+            if aligned is None:
+                return nothing
+            self.new.update(zip(part, aligned))
+        groups, links, counts = zip(*map(self.words.__getitem__, words))
         total = sum(counts)
         return total >> _BITS, total & (1 << _BITS) - 1, ";".join(groups), np.frombuffer(b"".join(links), np.int64)
 

@@ -108,3 +108,23 @@ def test_alignment_matches_brute_force(spark, both):
                 assert scores[row.row].n_best == sum(counts[x] == most[x[1]] for x in links)
             else:
                 assert row.row not in scores
+
+
+def test_new_words_are_aligned_together(both):
+    """A call of a tokenizer costs as much as many words, so new words share one."""
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.calls = tokenizer, 0
+
+        def encode(self, *args, **options):
+            self.calls += 1
+            return self.tokenizer.encode(*args, **options)
+
+    own = token_alignment.Aligner(*(token_alignment._content(None, x) for x in (token_alignment.BYTE_LEVEL_FILE, token_alignment.PIECE_FILE)))
+    own.first, own.second = Counting(own.first), Counting(own.second)
+    text = " ".join(f"{word}{k}é" for k, word in enumerate(["stone", "mill", "river"] * 200))
+    a, b, groups, _ = own.align(text)
+    expected = brute_force(text, *both)
+    assert (a, b, groups.count(";") + 1) == (len(expected[0]), len(expected[1]), len(expected[2]))
+    assert own.first.calls == own.second.calls == 1
+    assert own.align(text)[:3] == (a, b, groups) and own.first.calls == 1
